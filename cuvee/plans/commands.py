@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuvee.functions import tags as tg
 from cuvee.functions import text as tx
 from cuvee.operators import changes as ch
 from cuvee.operators import duplicates as dup
+from cuvee.operators import tags as ot
 from cuvee.plans import labels as lb
 from cuvee.plans import reports as rp
+from cuvee.plans import tags as tp
 from cuvee.sources.catalog import load, load_wine
 
 # Worker key range used by the range variants: (1000, 50000].
@@ -232,6 +235,98 @@ def blank_profile(spark: SparkSession, root: str) -> DataFrame:
     return rp.blank_profile(load_wine(spark, root))
 
 
-def _unused() -> None:
-    # Keeps imports used by later sections referenced.
-    _ = (ch, F, load)
+# ---- tags -----------------------------------------------------------------
+
+
+def _vocab_tables(spark: SparkSession, root: str):
+    return load(spark, root, "pairing_synonyms"), load(spark, root, "pairing_exclusions")
+
+
+def _vocab(spark: SparkSession, root: str) -> tg.Vocabulary:
+    syn, exc = _vocab_tables(spark, root)
+    vocab = tp.vocabulary(syn, exc)
+    if vocab is None:
+        raise tg.VocabularyTooLarge("the per-token views need an inlined vocabulary")
+    return vocab
+
+
+def split_tags(spark: SparkSession, root: str) -> DataFrame:
+    """One row per token of the vv tag list, split on commas outside brackets."""
+    return ot.split_rows(load_wine(spark, root))
+
+
+def canonicalize_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Each split token mapped to the canonical vocabulary."""
+    return ot.canonical_rows(load_wine(spark, root), _vocab(spark, root))
+
+
+def exclude_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical tokens that are not on the exclusion list."""
+    return ot.excluded_rows(load_wine(spark, root), _vocab(spark, root))
+
+
+def dedupe_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Kept tokens without case-insensitive repeats, first spelling kept."""
+    return ot.deduped_rows(load_wine(spark, root), _vocab(spark, root))
+
+
+def merge_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Both tag sources merged into one canonical list per row."""
+    syn, exc = _vocab_tables(spark, root)
+    return tp.merged(load_wine(spark, root), syn, exc)
+
+
+def encode_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Each merged list as the stored JSON text, NULL when empty."""
+    syn, exc = _vocab_tables(spark, root)
+    return tp.encoded(load_wine(spark, root), syn, exc)
+
+
+def fill_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Merged tags and stored JSON for every row with NULL pairing and id > 0."""
+    syn, exc = _vocab_tables(spark, root)
+    return tp.fill_tags(load_wine(spark, root), syn, exc)
+
+
+def unfillable_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Unfilled rows whose merged list is empty."""
+    syn, exc = _vocab_tables(spark, root)
+    return tp.unfillable_tags(load_wine(spark, root), syn, exc)
+
+
+def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per merged tag."""
+    syn, exc = _vocab_tables(spark, root)
+    return tp.tag_frequency(tp.merged(load_wine(spark, root), syn, exc))
+
+
+def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per pair of merged tags listed together."""
+    syn, exc = _vocab_tables(spark, root)
+    return tp.tag_cooccurrence(tp.merged(load_wine(spark, root), syn, exc))
+
+
+def unmapped_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Raw tag keys that match no synonym and no exclusion."""
+    syn, exc = _vocab_tables(spark, root)
+    return tp.unmapped_tags(load_wine(spark, root), syn, exc)
+
+
+def top_unmapped_tags(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent unmapped tag keys."""
+    return tp.top_unmapped_tags(unmapped_tags(spark, root), k)
+
+
+def synonym_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Shadowed and chained entries of the synonym table."""
+    return tp.synonym_conflicts(load(spark, root, "pairing_synonyms"))
+
+
+def synonym_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate occurrences rewritten by each synonym entry."""
+    return tp.synonym_usage(load_wine(spark, root), load(spark, root, "pairing_synonyms"))
+
+
+def run_summary_fill_tags(spark: SparkSession, root: str) -> DataFrame:
+    """One-row report of a missing-tag fill."""
+    return rp.summarize_fill_tags(fill_tags(spark, root))
