@@ -11,7 +11,6 @@ uses; the keyword arguments change them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cuvee.functions import tags as tg
 from cuvee.functions import text as tx
@@ -19,8 +18,13 @@ from cuvee.operators import changes as ch
 from cuvee.operators import duplicates as dup
 from cuvee.operators import tags as ot
 from cuvee.plans import labels as lb
+from cuvee.plans import publish as pb
 from cuvee.plans import reports as rp
+from cuvee.plans import resume as rs
 from cuvee.plans import tags as tp
+from cuvee.plans import updates as up
+from cuvee.session import run_dir
+from cuvee.sources import snapshots as snap
 from cuvee.sources.catalog import load, load_wine
 
 # Worker key range used by the range variants: (1000, 50000].
@@ -330,3 +334,88 @@ def synonym_usage(spark: SparkSession, root: str) -> DataFrame:
 def run_summary_fill_tags(spark: SparkSession, root: str) -> DataFrame:
     """One-row report of a missing-tag fill."""
     return rp.summarize_fill_tags(fill_tags(spark, root))
+
+
+# ---- change feed and published snapshots ----------------------------------
+
+
+def _out(spark: SparkSession, out: str | None, job: str) -> str:
+    return out or run_dir(spark, job)
+
+
+def validate_wine_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Invalid feed rows with their reason, written to a quarantine table and read back."""
+    path = f"{_out(spark, out, 'validate_wine_updates')}/quarantine"
+    snap.write_table(up.quarantine(load(spark, root, "wine_updates")), path)
+    return spark.read.parquet(path)
+
+
+def dedupe_wine_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed with redelivered copies removed."""
+    return up.dedupe(load(spark, root, "wine_updates"))
+
+
+def latest_wine_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The winning valid change per id, by change time then change id."""
+    return up.latest(load(spark, root, "wine_updates"))
+
+
+def merge_wine_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The catalogue after the change feed, published as a new snapshot."""
+    path, _ = pb.merge_and_publish(load_wine(spark, root), load(spark, root, "wine_updates"), _out(spark, out, "merge_wine_updates"))
+    return spark.read.parquet(path)
+
+
+def apply_label_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The catalogue with the duplicate-group repair applied, published as a new snapshot."""
+    wine = load_wine(spark, root)
+    path, _ = pb.apply_and_publish(wine, lb.repair_duplicate_groups(wine), "text_search", _out(spark, out, "apply_label_changes"))
+    return spark.read.parquet(path)
+
+
+def apply_tag_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The catalogue with the tag fill applied, published as a new snapshot."""
+    wine = load_wine(spark, root)
+    syn, exc = _vocab_tables(spark, root)
+    changes = tp.fill_tags(wine, syn, exc)
+    path, _ = pb.apply_and_publish(wine, changes, "pairing", _out(spark, out, "apply_tag_changes"))
+    return spark.read.parquet(path)
+
+
+def enrich_catalogue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Both derived columns backfilled in one run, published as a new snapshot."""
+    syn, exc = _vocab_tables(spark, root)
+    path, _ = pb.enrich_and_publish(load_wine(spark, root), syn, exc, _out(spark, out, "enrich_catalogue"))
+    return spark.read.parquet(path)
+
+
+def refresh_after_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The change feed merged, then labels and tags refilled; one published snapshot."""
+    syn, exc = _vocab_tables(spark, root)
+    path, _ = pb.refresh_and_publish(
+        load_wine(spark, root), load(spark, root, "wine_updates"), syn, exc, _out(spark, out, "refresh_after_updates")
+    )
+    return spark.read.parquet(path)
+
+
+# ---- resumable fills --------------------------------------------------------
+
+LABEL_CHANGE_SCHEMA = "id bigint, after string"
+TAG_CHANGE_SCHEMA = "id bigint, tags array<string>, after string"
+
+
+def resume_fill_labels(spark: SparkSession, root: str, progress: str, batches: int = 8) -> DataFrame:
+    """Continue a label fill after the last id committed under ``progress``; returns this run's rows."""
+    paths = rs.run_batched(spark, load_wine(spark, root), lb.fill_labels, progress, batches)
+    return rs.read_batches(spark, paths, LABEL_CHANGE_SCHEMA)
+
+
+def resume_fill_tags(spark: SparkSession, root: str, progress: str, batches: int = 8) -> DataFrame:
+    """Continue a tag fill after the last id committed under ``progress``; returns this run's rows."""
+    syn, exc = _vocab_tables(spark, root)
+
+    def job(wine, lo, hi):
+        return tp.fill_tags(ch.key_range(wine, lo, hi), syn, exc, start_id=lo)
+
+    paths = rs.run_batched(spark, load_wine(spark, root), job, progress, batches)
+    return rs.read_batches(spark, paths, TAG_CHANGE_SCHEMA)
