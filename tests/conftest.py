@@ -1,86 +1,12 @@
-"""Shared fixtures: one local Spark session, the table folders, and result comparison."""
+"""Shared fixture: one local Spark session for the whole run."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
-import tempfile
-
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
-
-TABLES = ["wine", "wine_updates", "pairing_synonyms", "pairing_exclusions", "wine_match_labels"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
 
-
-def sf_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
+from helpers import make_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="cuvee-test-checkpoints-")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("cuvee-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
-    )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(checkpoints)
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-
-
-def _norm_value(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    return v
-
-
-def normalize_rows(rows) -> list[tuple]:
-    out = [tuple(_norm_value(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
-
-
-def spark_rows(df) -> list[tuple]:
-    return normalize_rows([tuple(r) for r in df.collect()])
-
-
-def duck_rows(sql: str, root: str, columns: list[str]) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) AS q")
-    return normalize_rows(rel.fetchall())
-
-
-def assert_same(df, sql: str, root: str) -> None:
-    got = spark_rows(df)
-    want = duck_rows(sql, root, df.columns)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"\nspark:  {g}\nduckdb: {w}"
+    yield make_session()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, sf_dir
+from helpers import assert_same, sf_dir
 from cuvee.plans import commands as cmd
 from cuvee.plans import labels_sql as sql
 

@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_same, sf_dir, spark_rows
+from helpers import assert_same, sf_dir, spark_rows
 from cuvee.operators import changes as ch
 from cuvee.plans import commands as cmd
 from cuvee.plans import publish as pb
