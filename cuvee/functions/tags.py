@@ -152,10 +152,14 @@ def candidates(vv, ws) -> Column:
     return F.concat(split_list(vv), single)
 
 
-def dedupe_ci(arr: Column, tag=lambda x: x) -> Column:
-    """Keep the first element per lower-cased ``tag(x)``, in order."""
+def dedupe_ci(arr: Column, tag=lambda x: x, element_type: str = "string") -> Column:
+    """Keep the first element per lower-cased ``tag(x)``, in order.
+
+    The empty accumulator is a typed literal: deriving it from ``arr`` would
+    copy the whole expression that produces ``arr`` into the plan.
+    """
     init = F.struct(
-        F.filter(arr, lambda x: F.lit(False)).alias("out"),
+        F.array().cast(f"array<{element_type}>").alias("out"),
         _empty().alias("seen"),
     )
 
@@ -168,6 +172,19 @@ def dedupe_ci(arr: Column, tag=lambda x: x) -> Column:
     return F.aggregate(arr, init, step, lambda acc: acc["out"])
 
 
+def has_no_tags(vv, ws, vocab: Vocabulary) -> Column:
+    """True when no candidate survives mapping and exclusion, so the merged list is empty.
+
+    Cheaper than building the list, and safe to use as a filter: a filter on
+    the merged list itself would be pushed below the projection and evaluate
+    the merge twice.
+    """
+    return F.forall(
+        candidates(vv, ws),
+        lambda x: (canonical(x, vocab) == F.lit("")) | is_excluded(canonical(x, vocab), vocab),
+    )
+
+
 def merge_tags(vv, ws, vocab: Vocabulary) -> Column:
     """Ordered canonical tags of both sources, distinct ignoring case, never NULL."""
     mapped = F.transform(candidates(vv, ws), lambda x: canonical(x, vocab))

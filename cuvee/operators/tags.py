@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from cuvee.functions import tags as tg
 from cuvee.functions.text import norm
 
+ENTRY_TYPE = "struct<pos:int,tag:string>"
+
 
 def split_rows(wine: DataFrame, list_col: str = "vv_parings") -> DataFrame:
     """One row per kept token of the list column: id, pos (1-based), tag."""
@@ -52,7 +54,7 @@ def deduped_rows(wine: DataFrame, vocab: tg.Vocabulary, list_col: str = "vv_pari
         _entries(list_col, vocab),
         lambda e: (e["tag"] != F.lit("")) & ~tg.is_excluded(e["tag"], vocab),
     )
-    return wine.select("id", F.inline(tg.dedupe_ci(kept, tag=lambda e: e["tag"])))
+    return wine.select("id", F.inline(tg.dedupe_ci(kept, tag=lambda e: e["tag"], element_type=ENTRY_TYPE)))
 
 
 def candidate_rows(wine: DataFrame, list_col: str = "vv_parings", single_col: str = "ws_paring") -> DataFrame:
@@ -83,5 +85,7 @@ def merge_by_join(
     )
     return grouped.select(
         "id",
-        F.transform(tg.dedupe_ci(F.col("__entries"), tag=lambda e: e["tag"]), lambda e: e["tag"]).alias("tags"),
+        F.transform(
+            tg.dedupe_ci(F.col("__entries"), tag=lambda e: e["tag"], element_type=ENTRY_TYPE), lambda e: e["tag"]
+        ).alias("tags"),
     )

@@ -58,6 +58,9 @@ def unfillable_tags(
 ) -> DataFrame:
     """Unfilled rows whose merged list is empty: id and the raw tag columns."""
     rows = ch.unfilled(ch.key_range(wine, start_id, None), "pairing")
+    vocab = vocabulary(synonyms, exclusions)
+    if vocab is not None:
+        return rows.where(tg.has_no_tags("vv_parings", "ws_paring", vocab)).select("id", "vv_parings", "ws_paring")
     m = merged(rows, synonyms, exclusions, keep=("vv_parings", "ws_paring"))
     return m.where(F.size("tags") == 0).select("id", "vv_parings", "ws_paring")
 
@@ -77,9 +80,10 @@ def tag_cooccurrence(tags: DataFrame) -> DataFrame:
     pairs = F.flatten(
         F.transform(s, lambda a, i: F.transform(F.slice(s, i + 2, F.size(s) + 1), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))
     )
+    # Lists of fewer than two tags yield no pairs; no filter on the list is
+    # needed, which would otherwise re-evaluate the merge below the projection.
     return (
-        tags.where(F.size("tags") >= 2)
-        .select(F.inline(pairs))
+        tags.select(F.inline(pairs))
         .groupBy("tag_a", "tag_b")
         .agg(F.count(F.lit(1)).alias("n_wines"))
     )
