@@ -182,3 +182,28 @@ def flag_groups(
     return joined.withColumn(flag_col, F.coalesce(F.col("__in"), F.lit(False))).drop(
         *[f"__g_{k}" for k in keys], "__g_salt", "__in", "__salt"
     )
+
+
+def fuzzy_duplicates(
+    df: DataFrame,
+    c: str = "ws_name",
+    key_col: str = "name_key",
+) -> DataFrame:
+    """Fold keys (case, spacing and accents ignored) held by two or more distinct spellings.
+
+    Values are first collapsed to one row per raw spelling with its count,
+    so the accent-folding UDF runs once per distinct spelling, not per row.
+    """
+    from cuvee.functions.text import fold, is_blank
+
+    per_spelling = df.where(~is_blank(c)).groupBy(c).agg(F.count(F.lit(1)).alias("__n"))
+    keyed = per_spelling.withColumn(key_col, fold(c))
+    return (
+        keyed.groupBy(key_col)
+        .agg(
+            F.sum("__n").alias("cnt"),
+            F.count(F.lit(1)).alias("n_spellings"),
+            F.sort_array(F.collect_list(c)).alias("spellings"),
+        )
+        .where(F.col("n_spellings") >= 2)
+    )

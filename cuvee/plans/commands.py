@@ -16,8 +16,10 @@ from cuvee.functions import tags as tg
 from cuvee.functions import text as tx
 from cuvee.operators import changes as ch
 from cuvee.operators import duplicates as dup
+from cuvee.operators import sketches as sk
 from cuvee.operators import tags as ot
 from cuvee.plans import labels as lb
+from cuvee.plans import matching as mt
 from cuvee.plans import publish as pb
 from cuvee.plans import reports as rp
 from cuvee.plans import resume as rs
@@ -419,3 +421,38 @@ def resume_fill_tags(spark: SparkSession, root: str, progress: str, batches: int
 
     paths = rs.run_batched(spark, load_wine(spark, root), job, progress, batches)
     return rs.read_batches(spark, paths, TAG_CHANGE_SCHEMA)
+
+
+# ---- sketches, fuzzy names, clusters and matching --------------------------
+
+HEAVY_PHI = 0.001
+
+
+def approx_distinct_ws_names(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a preferred name and an estimate of distinct preferred names."""
+    return sk.approx_distinct(load_wine(spark, root), "ws_name")
+
+
+def approx_heavy_ws_names(spark: SparkSession, root: str, phi: float = HEAVY_PHI) -> DataFrame:
+    """Preferred names each held by at least ``phi`` of the named rows, with counts."""
+    return sk.heavy_hitters(load_wine(spark, root), "ws_name", phi)
+
+
+def fuzzy_duplicate_ws_names(spark: SparkSession, root: str) -> DataFrame:
+    """Preferred names that collide once case, spacing and accents are ignored."""
+    return dup.fuzzy_duplicates(load_wine(spark, root), "ws_name")
+
+
+def duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Rows grouped transitively through shared page addresses or names."""
+    return mt.duplicate_clusters(load_wine(spark, root))
+
+
+def near_duplicate_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of one producer whose preferred labels nearly, but not exactly, match."""
+    return mt.near_duplicate_labels(load_wine(spark, root))
+
+
+def duplicate_match_model(spark: SparkSession, root: str) -> DataFrame:
+    """Same-wine probability for held-out reviewer pairs, from a model trained on the rest."""
+    return mt.match_model(load_wine(spark, root), load(spark, root, "wine_match_labels"))
