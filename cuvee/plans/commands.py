@@ -294,6 +294,12 @@ def fill_tags(spark: SparkSession, root: str) -> DataFrame:
     return tp.fill_tags(load_wine(spark, root), syn, exc)
 
 
+def fill_tags_preview(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """The first ``n`` tag-fill rows by id with inputs, merged list and stored value."""
+    syn, exc = _vocab_tables(spark, root)
+    return tp.preview_fill(load_wine(spark, root), syn, exc, n)
+
+
 def unfillable_tags(spark: SparkSession, root: str) -> DataFrame:
     """Unfilled rows whose merged list is empty."""
     syn, exc = _vocab_tables(spark, root)

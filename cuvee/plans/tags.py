@@ -48,9 +48,14 @@ def encoded(wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame) -> Data
     return merged(wine, synonyms, exclusions).select("id", tg.encode_tags("tags").alias("pairing_json"))
 
 
-def preview_fill(changes_with_inputs: DataFrame, n: int = 3) -> DataFrame:
-    """The first ``n`` rows by id of a tag fill, for the run log."""
-    return ch.first_n(changes_with_inputs, n)
+def preview_fill(
+    wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame, n: int = 3, start_id: int | None = DEFAULT_START_ID
+) -> DataFrame:
+    """The first ``n`` rows by id of a tag fill with their inputs, as the run log shows them."""
+    rows = ch.unfilled(ch.key_range(wine, start_id, None), "pairing")
+    m = merged(rows, synonyms, exclusions, keep=("vv_parings", "ws_paring"))
+    shown = m.select("id", "vv_parings", "ws_paring", "tags", tg.encode_tags("tags").alias("after"))
+    return ch.first_n(shown, n)
 
 
 def unfillable_tags(

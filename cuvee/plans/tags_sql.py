@@ -133,6 +133,12 @@ WITH {_SPLIT}, {_VOCAB}, {_CANDS}, {_MERGED}
 SELECT id, tags, {_encode('tags')} AS after FROM merged WHERE id > 0 AND pairing IS NULL
 """
 
+FILL_TAGS_PREVIEW = f"""
+WITH {_SPLIT}, {_VOCAB}, {_CANDS}, {_MERGED}
+SELECT id, vv_parings, ws_paring, tags, {_encode('tags')} AS after FROM merged WHERE id > 0 AND pairing IS NULL
+ORDER BY id LIMIT 3
+"""
+
 UNFILLABLE_TAGS = f"""
 WITH {_SPLIT}, {_VOCAB}, {_CANDS}, {_MERGED}
 SELECT id, vv_parings, ws_paring FROM merged WHERE id > 0 AND pairing IS NULL AND len(tags) = 0

@@ -16,6 +16,7 @@ CASES = [
     ("merge_tags", sql.MERGE_TAGS),
     ("encode_tags", sql.ENCODE_TAGS),
     ("fill_tags", sql.FILL_TAGS),
+    ("fill_tags_preview", sql.FILL_TAGS_PREVIEW),
     ("unfillable_tags", sql.UNFILLABLE_TAGS),
     ("run_summary_fill_tags", sql.RUN_SUMMARY_FILL_TAGS),
     ("tag_frequency", sql.TAG_FREQUENCY),
