@@ -46,31 +46,31 @@ DB_COLLATION = "UNICODE_CI_AI"
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
     """Whitespace-normalised producer, product and preferred names per row."""
-    w = load_wine(spark, root)
+    w = load_wine(spark, root, spread_by="id")
     return w.select("id", *[tx.norm(c).alias(c) for c in ("winery_name", "name", "ws_name")])
 
 
 def flag_blank(spark: SparkSession, root: str) -> DataFrame:
     """Per row, whether producer, product and preferred names are blank."""
-    w = load_wine(spark, root)
+    w = load_wine(spark, root, spread_by="id")
     return w.select("id", *[tx.is_blank(c).alias(f"{c}_blank") for c in ("winery_name", "name", "ws_name")])
 
 
 def compose_label(spark: SparkSession, root: str) -> DataFrame:
     """Producer plus product name per row, without repeating a contained producer."""
-    w = load_wine(spark, root)
+    w = load_wine(spark, root, spread_by="id")
     return w.select("id", tx.compose("winery_name", "name").alias("label"))
 
 
 def compose_label_null_text(spark: SparkSession, root: str, null_text: str = "None") -> DataFrame:
     """As compose_label with legacy parity: a NULL input first becomes the text 'None'."""
-    w = load_wine(spark, root)
+    w = load_wine(spark, root, spread_by="id")
     return w.select("id", tx.compose("winery_name", "name", null_text=null_text).alias("label"))
 
 
 def preferred_label(spark: SparkSession, root: str) -> DataFrame:
     """Normalised preferred name per row, falling back to producer plus product name."""
-    w = load_wine(spark, root)
+    w = load_wine(spark, root, spread_by="id")
     return w.select("id", tx.preferred("ws_name", "winery_name", "name").alias("label"))
 
 
@@ -137,14 +137,14 @@ def duplicate_group_report(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_labels(spark: SparkSession, root: str, start_id: int = 0, end_id: int | None = None) -> DataFrame:
     """Labels for every unfilled row with id > 0."""
-    return lb.fill_labels(load_wine(spark, root), start_id, end_id)
+    return lb.fill_labels(load_wine(spark, root, spread_by="id"), start_id, end_id)
 
 
 def fill_labels_id_range(
     spark: SparkSession, root: str, start_id: int = RANGE_START_ID, end_id: int = RANGE_END_ID
 ) -> DataFrame:
     """Labels for the unfilled rows of one worker's key range (start, end]."""
-    return lb.fill_labels(load_wine(spark, root), start_id, end_id)
+    return lb.fill_labels(load_wine(spark, root, spread_by="id"), start_id, end_id)
 
 
 def rebuild_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +210,7 @@ def label_changes_effective(spark: SparkSession, root: str) -> DataFrame:
 
 def unfillable_labels(spark: SparkSession, root: str) -> DataFrame:
     """Unfilled rows whose label stays NULL."""
-    return lb.unfillable_labels(load_wine(spark, root))
+    return lb.unfillable_labels(load_wine(spark, root, spread_by="id"))
 
 
 def label_source_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -233,12 +233,12 @@ def run_summary_repair_limited(spark: SparkSession, root: str, limit: int = REPA
 
 def run_summary_fill_labels(spark: SparkSession, root: str) -> DataFrame:
     """One-row report of a missing-label fill."""
-    return rp.summarize_fill_labels(lb.fill_labels(load_wine(spark, root)))
+    return rp.summarize_fill_labels(lb.fill_labels(load_wine(spark, root, spread_by="id")))
 
 
 def blank_profile(spark: SparkSession, root: str) -> DataFrame:
     """Missing, blank and badly spaced values per text column."""
-    return rp.blank_profile(load_wine(spark, root))
+    return rp.blank_profile(load_wine(spark, root, spread_by="id"))
 
 
 # ---- tags -----------------------------------------------------------------
@@ -258,70 +258,70 @@ def _vocab(spark: SparkSession, root: str) -> tg.Vocabulary:
 
 def split_tags(spark: SparkSession, root: str) -> DataFrame:
     """One row per token of the vv tag list, split on commas outside brackets."""
-    return ot.split_rows(load_wine(spark, root))
+    return ot.split_rows(load_wine(spark, root, spread_by="id"))
 
 
 def canonicalize_tags(spark: SparkSession, root: str) -> DataFrame:
     """Each split token mapped to the canonical vocabulary."""
-    return ot.canonical_rows(load_wine(spark, root), _vocab(spark, root))
+    return ot.canonical_rows(load_wine(spark, root, spread_by="id"), _vocab(spark, root))
 
 
 def exclude_tags(spark: SparkSession, root: str) -> DataFrame:
     """Canonical tokens that are not on the exclusion list."""
-    return ot.excluded_rows(load_wine(spark, root), _vocab(spark, root))
+    return ot.excluded_rows(load_wine(spark, root, spread_by="id"), _vocab(spark, root))
 
 
 def dedupe_tags(spark: SparkSession, root: str) -> DataFrame:
     """Kept tokens without case-insensitive repeats, first spelling kept."""
-    return ot.deduped_rows(load_wine(spark, root), _vocab(spark, root))
+    return ot.deduped_rows(load_wine(spark, root, spread_by="id"), _vocab(spark, root))
 
 
 def merge_tags(spark: SparkSession, root: str) -> DataFrame:
     """Both tag sources merged into one canonical list per row."""
     syn, exc = _vocab_tables(spark, root)
-    return tp.merged(load_wine(spark, root), syn, exc)
+    return tp.merged(load_wine(spark, root, spread_by="id"), syn, exc)
 
 
 def encode_tags(spark: SparkSession, root: str) -> DataFrame:
     """Each merged list as the stored JSON text, NULL when empty."""
     syn, exc = _vocab_tables(spark, root)
-    return tp.encoded(load_wine(spark, root), syn, exc)
+    return tp.encoded(load_wine(spark, root, spread_by="id"), syn, exc)
 
 
 def fill_tags(spark: SparkSession, root: str) -> DataFrame:
     """Merged tags and stored JSON for every row with NULL pairing and id > 0."""
     syn, exc = _vocab_tables(spark, root)
-    return tp.fill_tags(load_wine(spark, root), syn, exc)
+    return tp.fill_tags(load_wine(spark, root, spread_by="id"), syn, exc)
 
 
 def fill_tags_preview(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The first ``n`` tag-fill rows by id with inputs, merged list and stored value."""
     syn, exc = _vocab_tables(spark, root)
-    return tp.preview_fill(load_wine(spark, root), syn, exc, n)
+    return tp.preview_fill(load_wine(spark, root, spread_by="id"), syn, exc, n)
 
 
 def unfillable_tags(spark: SparkSession, root: str) -> DataFrame:
     """Unfilled rows whose merged list is empty."""
     syn, exc = _vocab_tables(spark, root)
-    return tp.unfillable_tags(load_wine(spark, root), syn, exc)
+    return tp.unfillable_tags(load_wine(spark, root, spread_by="id"), syn, exc)
 
 
 def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Rows per merged tag."""
     syn, exc = _vocab_tables(spark, root)
-    return tp.tag_frequency(tp.merged(load_wine(spark, root), syn, exc))
+    return tp.tag_frequency(tp.merged(load_wine(spark, root, spread_by="id"), syn, exc))
 
 
 def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Rows per pair of merged tags listed together."""
     syn, exc = _vocab_tables(spark, root)
-    return tp.tag_cooccurrence(tp.merged(load_wine(spark, root), syn, exc))
+    return tp.tag_cooccurrence(tp.merged(load_wine(spark, root, spread_by="id"), syn, exc))
 
 
 def unmapped_tags(spark: SparkSession, root: str) -> DataFrame:
     """Raw tag keys that match no synonym and no exclusion."""
     syn, exc = _vocab_tables(spark, root)
-    return tp.unmapped_tags(load_wine(spark, root), syn, exc)
+    return tp.unmapped_tags(load_wine(spark, root, spread_by="id"), syn, exc)
 
 
 def top_unmapped_tags(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -336,7 +336,7 @@ def synonym_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def synonym_usage(spark: SparkSession, root: str) -> DataFrame:
     """Candidate occurrences rewritten by each synonym entry."""
-    return tp.synonym_usage(load_wine(spark, root), load(spark, root, "pairing_synonyms"))
+    return tp.synonym_usage(load_wine(spark, root, spread_by="id"), load(spark, root, "pairing_synonyms"))
 
 
 def run_summary_fill_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -370,7 +370,7 @@ def latest_wine_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_wine_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The catalogue after the change feed, published as a new snapshot."""
-    path, _ = pb.merge_and_publish(load_wine(spark, root), load(spark, root, "wine_updates"), _out(spark, out, "merge_wine_updates"))
+    path, _ = pb.merge_and_publish(load_wine(spark, root, spread_by="id"), load(spark, root, "wine_updates", spread_by="id"), _out(spark, out, "merge_wine_updates"))
     return spark.read.parquet(path)
 
 
@@ -383,7 +383,7 @@ def apply_label_changes(spark: SparkSession, root: str, out: str | None = None)
 
 def apply_tag_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The catalogue with the tag fill applied, published as a new snapshot."""
-    wine = load_wine(spark, root)
+    wine = load_wine(spark, root, spread_by="id")
     syn, exc = _vocab_tables(spark, root)
     changes = tp.fill_tags(wine, syn, exc)
     path, _ = pb.apply_and_publish(wine, changes, "pairing", _out(spark, out, "apply_tag_changes"))
@@ -393,7 +393,7 @@ def apply_tag_changes(spark: SparkSession, root: str, out: str | None = None) ->
 def enrich_catalogue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Both derived columns backfilled in one run, published as a new snapshot."""
     syn, exc = _vocab_tables(spark, root)
-    path, _ = pb.enrich_and_publish(load_wine(spark, root), syn, exc, _out(spark, out, "enrich_catalogue"))
+    path, _ = pb.enrich_and_publish(load_wine(spark, root, spread_by="id"), syn, exc, _out(spark, out, "enrich_catalogue"))
     return spark.read.parquet(path)
 
 
@@ -401,7 +401,7 @@ def refresh_after_updates(spark: SparkSession, root: str, out: str | None = None
     """The change feed merged, then labels and tags refilled; one published snapshot."""
     syn, exc = _vocab_tables(spark, root)
     path, _ = pb.refresh_and_publish(
-        load_wine(spark, root), load(spark, root, "wine_updates"), syn, exc, _out(spark, out, "refresh_after_updates")
+        load_wine(spark, root, spread_by="id"), load(spark, root, "wine_updates", spread_by="id"), syn, exc, _out(spark, out, "refresh_after_updates")
     )
     return spark.read.parquet(path)
 
@@ -414,7 +414,7 @@ TAG_CHANGE_SCHEMA = "id bigint, tags array<string>, after string"
 
 def resume_fill_labels(spark: SparkSession, root: str, progress: str, batches: int = 8) -> DataFrame:
     """Continue a label fill after the last id committed under ``progress``; returns this run's rows."""
-    paths = rs.run_batched(spark, load_wine(spark, root), lb.fill_labels, progress, batches)
+    paths = rs.run_batched(spark, load_wine(spark, root, spread_by="id"), lb.fill_labels, progress, batches)
     return rs.read_batches(spark, paths, LABEL_CHANGE_SCHEMA)
 
 
@@ -425,7 +425,7 @@ def resume_fill_tags(spark: SparkSession, root: str, progress: str, batches: int
     def job(wine, lo, hi):
         return tp.fill_tags(ch.key_range(wine, lo, hi), syn, exc, start_id=lo)
 
-    paths = rs.run_batched(spark, load_wine(spark, root), job, progress, batches)
+    paths = rs.run_batched(spark, load_wine(spark, root, spread_by="id"), job, progress, batches)
     return rs.read_batches(spark, paths, TAG_CHANGE_SCHEMA)
 
 
@@ -436,12 +436,12 @@ HEAVY_PHI = 0.001
 
 def approx_distinct_ws_names(spark: SparkSession, root: str) -> DataFrame:
     """Rows with a preferred name and an estimate of distinct preferred names."""
-    return sk.approx_distinct(load_wine(spark, root), "ws_name")
+    return sk.approx_distinct(load_wine(spark, root, spread_by="id"), "ws_name")
 
 
 def approx_heavy_ws_names(spark: SparkSession, root: str, phi: float = HEAVY_PHI) -> DataFrame:
     """Preferred names each held by at least ``phi`` of the named rows, with counts."""
-    return sk.heavy_hitters(load_wine(spark, root), "ws_name", phi)
+    return sk.heavy_hitters(load_wine(spark, root, spread_by="id"), "ws_name", phi)
 
 
 def fuzzy_duplicate_ws_names(spark: SparkSession, root: str) -> DataFrame:

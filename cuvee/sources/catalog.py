@@ -114,36 +114,37 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables spread over the cores when stored in fewer files than there are cores.
-SPREAD_TABLES = {"wine": "id", "wine_updates": "id"}
-
-
 def spread(df: DataFrame, key: str | None) -> DataFrame:
     """Hash-partition a table stored in fewer files than the session has cores.
 
     A Parquet file is split only at row-group boundaries, so a table kept in
     a few large files is read by a few tasks, and every projection after the
     scan runs on those tasks alone. Such a table is hash-partitioned by its
-    key once, which later joins on that key reuse. A table stored as many
-    files (the normal case on a cluster) is returned unchanged, with no
-    shuffle added. Filters and column pruning still reach the scan.
+    key into the session's shuffle partition count, which a later join or
+    aggregation on that key reuses without another exchange. A table stored
+    as many files (the normal case on a cluster) is returned unchanged, with
+    no shuffle added. Filters and column pruning still reach the scan. Use it
+    for row-local jobs and jobs keyed by the same key, not before a shuffle
+    on another key.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
+    spark = df.sparkSession
+    if len(df.inputFiles()) >= spark.sparkContext.defaultParallelism:
         return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key) if key else df.repartition(parts)
+
 
+def load(spark: SparkSession, root: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """Read one catalogue table from a folder of Parquet tables and check its schema.
 
-def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one catalogue table from a folder of Parquet tables and check its schema."""
+    ``spread_by`` names a key to :func:`spread` the table by.
+    """
     df = spark.read.parquet(table_path(root, name))
     schema = SCHEMAS.get(name)
     if schema is not None:
         check_schema(df, schema, name)
-    if name in SPREAD_TABLES:
-        df = spread(df, SPREAD_TABLES[name])
-    return df
+    return spread(df, spread_by) if spread_by else df
 
 
-def load_wine(spark: SparkSession, root: str) -> DataFrame:
-    return load(spark, root, "wine")
+def load_wine(spark: SparkSession, root: str, spread_by: str | None = None) -> DataFrame:
+    return load(spark, root, "wine", spread_by)
