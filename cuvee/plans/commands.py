@@ -127,6 +127,11 @@ def duplicate_rate_by_winery(spark: SparkSession, root: str) -> DataFrame:
     return rp.duplicate_rate_by_winery(load_wine(spark, root))
 
 
+def duplicate_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate groups and their rows per group size."""
+    return rp.duplicate_size_histogram(load_wine(spark, root))
+
+
 def duplicate_group_report(spark: SparkSession, root: str) -> DataFrame:
     """Each duplicate group with member ids, soft-deleted count and candidate labels."""
     return rp.duplicate_group_report(load_wine(spark, root))
@@ -368,6 +373,11 @@ def latest_wine_updates(spark: SparkSession, root: str) -> DataFrame:
     return up.latest(load(spark, root, "wine_updates"))
 
 
+def update_tie_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ids whose winning change time is shared, so the change id decides the winner."""
+    return up.tie_report(load(spark, root, "wine_updates"))
+
+
 def merge_wine_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The catalogue after the change feed, published as a new snapshot."""
     path, _ = pb.merge_and_publish(load_wine(spark, root), load(spark, root, "wine_updates"), _out(spark, out, "merge_wine_updates"))

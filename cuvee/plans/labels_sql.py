@@ -101,6 +101,11 @@ WITH {_GROUPS}
 SELECT * FROM groups WHERE cnt BETWEEN 3 AND 50
 """
 
+DUPLICATE_SIZE_HISTOGRAM = f"""
+WITH {_GROUPS}
+SELECT cnt AS group_size, count(*) AS n_groups, sum(cnt) AS n_rows FROM groups GROUP BY cnt
+"""
+
 DUPLICATE_WS_NAMES = f"""
 WITH {_DUP_NAMES}
 SELECT * FROM dup_names

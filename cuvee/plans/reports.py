@@ -151,3 +151,11 @@ def duplicate_group_report(wine: DataFrame) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def duplicate_size_histogram(wine: DataFrame) -> DataFrame:
+    """Duplicate groups and their rows per group size, to choose a repair band."""
+    groups = dup.duplicate_groups(wine)
+    return groups.groupBy(F.col("cnt").alias("group_size")).agg(
+        F.count(F.lit(1)).alias("n_groups"), F.sum("cnt").alias("n_rows")
+    )

@@ -40,6 +40,15 @@ WITH {_LATEST}
 SELECT id, change_id, op, changed_at, n_changes FROM latest
 """
 
+UPDATE_TIE_REPORT = f"""
+WITH {_LATEST}, top AS (
+  SELECT id, max(changed_at) AS mx FROM v GROUP BY id
+)
+SELECT v.id, t.mx AS changed_at, count(DISTINCT v.change_id) AS n_tied, max(v.change_id) AS winner_change_id
+FROM v JOIN top t ON v.id = t.id AND v.changed_at = t.mx
+GROUP BY v.id, t.mx HAVING count(DISTINCT v.change_id) >= 2
+"""
+
 _MERGED_WINE = """merged_wine AS (
   SELECT coalesce(w.id, l.id) AS id,
     CASE WHEN l.op = 'upsert' THEN l.winery_name ELSE w.winery_name END AS winery_name,

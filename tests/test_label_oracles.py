@@ -18,6 +18,7 @@ CASES = [
     ("duplicate_groups", sql.DUPLICATE_GROUPS),
     ("duplicate_size_band", sql.DUPLICATE_SIZE_BAND),
     ("duplicate_ws_names", sql.DUPLICATE_WS_NAMES),
+    ("duplicate_size_histogram", sql.DUPLICATE_SIZE_HISTOGRAM),
     ("duplicate_ws_names_nocase", sql.DUPLICATE_WS_NAMES_NOCASE),
     ("duplicate_group_members", sql.DUPLICATE_GROUP_MEMBERS),
     ("flag_duplicate_ws_names", sql.FLAG_DUPLICATE_WS_NAMES),

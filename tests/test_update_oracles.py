@@ -18,6 +18,7 @@ CASES = [
     ("validate_wine_updates", sql.VALIDATE_WINE_UPDATES),
     ("dedupe_wine_updates", sql.DEDUPE_WINE_UPDATES),
     ("latest_wine_updates", sql.LATEST_WINE_UPDATES),
+    ("update_tie_report", sql.UPDATE_TIE_REPORT),
     ("merge_wine_updates", sql.MERGE_WINE_UPDATES),
     ("apply_label_changes", sql.APPLY_LABEL_CHANGES),
     ("apply_tag_changes", sql.APPLY_TAG_CHANGES),
