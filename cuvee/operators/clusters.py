@@ -2,8 +2,10 @@
 
 Rows and keys form a bipartite graph: a row links to each key it holds. Each
 round gives every key the smallest label of its rows, then every row the
-smallest label of its keys; labels start as row ids and stop changing after
-about as many rounds as the longest chain of links. No pair of rows is ever
+smallest label of its keys, then replaces each label by the label of the row
+it names (pointer jumping), so a long chain of links converges in about
+log-many rounds rather than one round per link. Labels start as row ids and
+are always ids of rows in the same component. No pair of rows is ever
 formed, so a key shared by a third of the table costs one partial minimum per
 partition, not a quadratic join. Each round's labels are checkpointed to the
 session's checkpoint folder, so lineage stays short and a lost executor
@@ -34,7 +36,13 @@ def components(memberships: DataFrame, node: str = "id", key: str = "key", max_r
     labels = m.groupBy("n").agg(F.min("n").alias("label")).checkpoint()
     for _ in range(max_rounds):
         key_labels = m.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        new = m.join(key_labels, "k").groupBy("n").agg(F.min("kl").alias("label")).checkpoint()
+        hop = m.join(key_labels, "k").groupBy("n").agg(F.min("kl").alias("label"))
+        jump = hop.select(F.col("n").alias("label"), F.col("label").alias("label2"))
+        new = (
+            hop.join(jump, "label", "left")
+            .select("n", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"))
+            .checkpoint()
+        )
         moved = new.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") < F.col("old")).limit(1).count()
         labels = new
         if moved == 0:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cuvee.functions import tags as tg
 from cuvee.functions import text as tx
 from cuvee.operators import changes as ch
-from cuvee.plans import labels as lb
 from cuvee.plans import tags as tp
 from cuvee.plans import updates as up
 from cuvee.sources import snapshots as snap
@@ -108,7 +107,3 @@ def refresh_and_publish(
     snap.write_table(up.quarantine(updates), f"{out_root}/_quarantine/{snap.new_version()}")
     merged = up.merge_feed(wine, updates)
     return enrich_and_publish(merged, synonyms, exclusions, f"{out_root}/catalogue")
-
-
-def repair_changes(wine: DataFrame) -> DataFrame:
-    return lb.repair_duplicate_groups(wine)

@@ -7,8 +7,6 @@ small final task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,10 +147,6 @@ def duplicate_group_report(wine: DataFrame) -> DataFrame:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def duplicate_size_histogram(wine: DataFrame) -> DataFrame:
     """Duplicate groups and their rows per group size, to choose a repair band."""
     groups = dup.duplicate_groups(wine)

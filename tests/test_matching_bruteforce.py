@@ -185,3 +185,18 @@ def test_match_model_accuracy_on_holdout(spark):
     for r in scored.values():
         assert 0.0 <= r["p_same"] <= 1.0
         assert r["predicted"] == (r["p_same"] >= 0.5)
+
+
+def test_long_chains_converge_in_few_rounds(spark):
+    from pyspark.sql import functions as F
+
+    from cuvee.operators.clusters import components
+
+    # Made-up links: row i shares key i with row i + 1, one chain of 513 rows.
+    n = 512
+    links = spark.range(n).select(F.col("id"), F.col("id").alias("key")).unionByName(
+        spark.range(1, n + 1).select(F.col("id"), (F.col("id") - 1).alias("key"))
+    )
+    got = components(links, "id", "key", max_rounds=12)
+    assert got.count() == n + 1
+    assert got.select("component").distinct().collect()[0][0] == 0
