@@ -140,10 +140,16 @@ def canonical(c, vocab: Vocabulary) -> Column:
     return F.coalesce(F.try_element_at(vocab.map_column(), tag_key(t)), norm(t))
 
 
-def is_excluded(c, vocab: Vocabulary) -> Column:
+def is_excluded(c, vocab: Vocabulary, normalised: bool = False) -> Column:
+    """True when the tag's key is on the exclusion list.
+
+    ``normalised`` says the tag is already whitespace-normalised (as every
+    :func:`canonical` result is), which saves a regex pass.
+    """
     if not vocab.excluded:
         return F.lit(False)
-    return tag_key(c).isin(vocab.excluded)
+    key = F.lower(_col(c)) if normalised else tag_key(c)
+    return key.isin(vocab.excluded)
 
 
 def candidates(vv, ws) -> Column:
@@ -181,14 +187,14 @@ def has_no_tags(vv, ws, vocab: Vocabulary) -> Column:
     """
     return F.forall(
         candidates(vv, ws),
-        lambda x: (canonical(x, vocab) == F.lit("")) | is_excluded(canonical(x, vocab), vocab),
+        lambda x: (canonical(x, vocab) == F.lit("")) | is_excluded(canonical(x, vocab), vocab, normalised=True),
     )
 
 
 def merge_tags(vv, ws, vocab: Vocabulary) -> Column:
     """Ordered canonical tags of both sources, distinct ignoring case, never NULL."""
     mapped = F.transform(candidates(vv, ws), lambda x: canonical(x, vocab))
-    kept = F.filter(mapped, lambda x: (x != F.lit("")) & ~is_excluded(x, vocab))
+    kept = F.filter(mapped, lambda x: (x != F.lit("")) & ~is_excluded(x, vocab, normalised=True))
     return F.coalesce(dedupe_ci(kept), _empty())
 
 

@@ -44,7 +44,7 @@ def canonical_rows(wine: DataFrame, vocab: tg.Vocabulary, list_col: str = "vv_pa
 
 def excluded_rows(wine: DataFrame, vocab: tg.Vocabulary, list_col: str = "vv_parings") -> DataFrame:
     """Canonical tokens minus excluded tags; positions keep their split numbering."""
-    kept = F.filter(_entries(list_col, vocab), lambda e: ~tg.is_excluded(e["tag"], vocab))
+    kept = F.filter(_entries(list_col, vocab), lambda e: ~tg.is_excluded(e["tag"], vocab, normalised=True))
     return wine.select("id", F.inline(kept))
 
 
@@ -52,7 +52,7 @@ def deduped_rows(wine: DataFrame, vocab: tg.Vocabulary, list_col: str = "vv_pari
     """Kept tokens without '' and without later case-insensitive repeats."""
     kept = F.filter(
         _entries(list_col, vocab),
-        lambda e: (e["tag"] != F.lit("")) & ~tg.is_excluded(e["tag"], vocab),
+        lambda e: (e["tag"] != F.lit("")) & ~tg.is_excluded(e["tag"], vocab, normalised=True),
     )
     return wine.select("id", F.inline(tg.dedupe_ci(kept, tag=lambda e: e["tag"], element_type=ENTRY_TYPE)))
 
