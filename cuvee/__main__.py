@@ -22,7 +22,7 @@ from cuvee.plans import labels as lb
 from cuvee.plans import publish as pb
 from cuvee.plans import tags as tp
 from cuvee.session import run_dir
-from cuvee.sources.catalog import load, load_wine
+from cuvee.sources.catalog import check_unique_key, load, load_wine
 
 CHANGE_JOBS = {
     "fill-labels": "text_search",
@@ -74,6 +74,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         return {"shown": len(rows)}
     out = args.out or run_dir(spark, args.job)
     wine = load_wine(spark, args.root)
+    check_unique_key(wine, "id", "wine")
     if args.job in CHANGE_JOBS:
         changes = change_set(spark, args, args.limit)
         path, observed = pb.apply_and_publish(wine, changes, CHANGE_JOBS[args.job], out)

@@ -126,7 +126,8 @@ def _spread_salt(df: DataFrame, never_match: Column, salt_from: str | None) -> C
     them to one task. Adding this salt to both sides (0 on the lookup side)
     spreads them over all partitions without changing any match.
     """
-    spread = F.col(salt_from) if salt_from and salt_from in df.columns else F.monotonically_increasing_id()
+    # Deterministic, so a recomputed task routes every row as before.
+    spread = F.col(salt_from) if salt_from and salt_from in df.columns else F.xxhash64(*df.columns)
     return F.when(never_match, spread.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
 

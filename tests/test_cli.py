@@ -26,3 +26,16 @@ def test_run_mode_publishes_the_repair(spark):
     published = spark.read.parquet(report["snapshot"])
     assert spark_rows(published) == spark_rows(cmd.apply_label_changes(spark, root))
     assert report["updated"] == cmd.repair_duplicate_groups(spark, root).count()
+
+
+def test_run_mode_rejects_repeated_ids(spark, tmp_path):
+    import pytest
+
+    from cuvee.sources.catalog import KeyCheckError, load_wine
+
+    wine = load_wine(spark, sf_dir("sf0.001"))
+    root = tmp_path / "catalogue"
+    # Made-up damage for the test: one id appears twice.
+    wine.unionByName(wine.limit(1)).write.parquet(str(root / "wine.parquet"))
+    with pytest.raises(KeyCheckError):
+        main(["fill-labels", "--root", str(root), "--mode", "run", "--out", str(tmp_path / "out")], spark)
