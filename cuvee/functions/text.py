@@ -7,8 +7,6 @@ decomposition and runs as an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,17 +93,34 @@ def unique_label(ws_name, winery, name, source) -> Column:
     return F.when(_col(source) == F.lit(SOURCE_WS_NAME), norm(ws_name)).otherwise(compose(winery, name))
 
 
-def _strip_marks(text: str | None) -> str | None:
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", text)
-    return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
+def _accent_stripper():
+    """Build the accent-stripping pandas UDF.
+
+    The UDF body is a closure that needs only the standard library and
+    pandas, so Spark ships it to the Python workers by value and the workers
+    do not need this package installed.
+    """
+
+    def strip_marks(s: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(text):
+            decomposed = unicodedata.normalize("NFD", text)
+            return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
+
+        return s.map(one, na_action="ignore")
+
+    return F.pandas_udf(strip_marks, T.StringType())
+
+
+_STRIPPER = []
 
 
-@F.pandas_udf(T.StringType())
-def strip_accents(s: pd.Series) -> pd.Series:
+def strip_accents(c) -> Column:
     """Unicode NFD decomposition with every combining mark (category Mn) dropped."""
-    return s.map(_strip_marks, na_action="ignore")
+    if not _STRIPPER:
+        _STRIPPER.append(_accent_stripper())
+    return _STRIPPER[0](_col(c))
 
 
 def fold(c) -> Column:

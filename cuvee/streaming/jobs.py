@@ -18,13 +18,10 @@ the sink see only committed batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cuvee.functions import tags as tg
 from cuvee.functions import text as tx
@@ -83,32 +80,43 @@ def fill_tags_stream(rows: DataFrame, vocab: tg.Vocabulary, start_id: int = 0) -
 WINNER_FIELDS = ["id", "change_id", "op", *SOURCE_COLUMNS, "changed_at", "received_at"]
 
 
-def _keep_winners(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    best_key = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ordered = pdf.sort_values(["changed_at", "change_id"], kind="stable")
-        top = ordered.iloc[[-1]]
-        k = (int(pd.Timestamp(top["changed_at"].iloc[0]).value), int(top["change_id"].iloc[0]))
-        if best_key is None or k > best_key:
-            best, best_key = top, k
-    if best is None:
-        return
-    if state.exists:
-        held = state.get
-        if best_key <= (int(held[0]), int(held[1])):
+def _winner_keeper(fields: list[str]):
+    """Per-id state function: emit a change only when it beats the held winner.
+
+    A closure over plain values that needs only pandas, so Spark ships it to
+    the Python workers by value.
+    """
+    fields = list(fields)
+
+    def keep(key, batches, state):
+        import pandas as pd
+
+        best = None
+        best_key = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            top = pdf.sort_values(["changed_at", "change_id"], kind="stable").iloc[[-1]]
+            k = (int(pd.Timestamp(top["changed_at"].iloc[0]).value), int(top["change_id"].iloc[0]))
+            if best_key is None or k > best_key:
+                best, best_key = top, k
+        if best is None:
             return
-    state.update((best_key[0], best_key[1]))
-    yield best[WINNER_FIELDS]
+        if state.exists:
+            held = state.get
+            if best_key <= (int(held[0]), int(held[1])):
+                return
+        state.update((best_key[0], best_key[1]))
+        yield best[fields]
+
+    return keep
 
 
 def winners_stream(updates: DataFrame) -> DataFrame:
     """Changes that beat the current winner of their id, as they arrive."""
     valid = updates.where(up.invalid_reason().isNull()).select(*WINNER_FIELDS)
     return valid.groupBy("id").applyInPandasWithState(
-        _keep_winners,
+        _winner_keeper(WINNER_FIELDS),
         outputStructType=UPDATES_SCHEMA,
         stateStructType="changed_at_ns long, change_id long",
         outputMode="append",
@@ -131,29 +139,40 @@ def merged_from_winners(wine: DataFrame, winners: DataFrame) -> DataFrame:
 REBUILD_OUT = "id long, source string, after string, rev int"
 
 
-def _track_names(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        count, pending_id, pending_label, has_pending = state.get
-    else:
-        count, pending_id, pending_label, has_pending = 0, -1, None, False
-    for pdf in batches:
-        n = len(pdf)
-        if n == 0:
-            continue
-        if count == 0 and n == 1:
-            row = pdf.iloc[0]
-            yield pd.DataFrame(
-                {"id": [int(row["id"])], "source": [tx.SOURCE_WS_NAME], "after": [row["unique_label"]], "rev": [1]}
-            )
-            count, pending_id, pending_label, has_pending = 1, int(row["id"]), row["compose_label"], True
-            continue
-        out = [pd.DataFrame({"id": pdf["id"].astype("int64"), "source": tx.SOURCE_DUP, "after": pdf["compose_label"], "rev": 1})]
-        if has_pending:
-            out.append(pd.DataFrame({"id": [pending_id], "source": [tx.SOURCE_DUP], "after": [pending_label], "rev": [2]}))
-            has_pending, pending_label = False, None
-        count += n
-        yield pd.concat(out, ignore_index=True)
-    state.update((count, pending_id, pending_label, has_pending))
+def _name_tracker(unique_source: str, dup_source: str):
+    """Per-name state function: count rows, revise the first row once the name repeats.
+
+    A closure over plain values that needs only pandas, so Spark ships it to
+    the Python workers by value.
+    """
+
+    def track(key, batches, state):
+        import pandas as pd
+
+        if state.exists:
+            count, pending_id, pending_label, has_pending = state.get
+        else:
+            count, pending_id, pending_label, has_pending = 0, -1, None, False
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            if count == 0 and n == 1:
+                row = pdf.iloc[0]
+                yield pd.DataFrame(
+                    {"id": [int(row["id"])], "source": [unique_source], "after": [row["unique_label"]], "rev": [1]}
+                )
+                count, pending_id, pending_label, has_pending = 1, int(row["id"]), row["compose_label"], True
+                continue
+            out = [pd.DataFrame({"id": pdf["id"].astype("int64"), "source": dup_source, "after": pdf["compose_label"], "rev": 1})]
+            if has_pending:
+                out.append(pd.DataFrame({"id": [pending_id], "source": [dup_source], "after": [pending_label], "rev": [2]}))
+                has_pending, pending_label = False, None
+            count += n
+            yield pd.concat(out, ignore_index=True)
+        state.update((count, pending_id, pending_label, has_pending))
+
+    return track
 
 
 def rebuild_labels_stream(rows: DataFrame) -> DataFrame:
@@ -175,7 +194,7 @@ def rebuild_labels_stream(rows: DataFrame) -> DataFrame:
         tx.compose("winery_name", "name").alias("compose_label"),
     )
     tracked = named.groupBy("ws_name").applyInPandasWithState(
-        _track_names,
+        _name_tracker(tx.SOURCE_WS_NAME, tx.SOURCE_DUP),
         outputStructType=REBUILD_OUT,
         stateStructType="cnt long, pending_id long, pending_label string, has_pending boolean",
         outputMode="append",
