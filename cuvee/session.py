@@ -34,11 +34,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/cuvee/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(app: str = "cuvee", cores: str = "*", partitions: int = 8) -> SparkSession:
+def local_session(app: str = "cuvee", cores: str = "*", partitions: int = 8, memory: str = "8g") -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

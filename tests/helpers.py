@@ -28,6 +28,7 @@ def make_session():
         SparkSession.builder.master("local[*]")
         .appName("cuvee-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
