@@ -7,10 +7,10 @@ commits each micro-batch exactly once through its own metadata log; readers of
 the sink see only committed batches.
 
 * fill labels / fill tags: stateless projections of the arriving rows.
-* feed merge: per catalogue id, the state holds the winning change time and
-  change id; a change is emitted only when it beats that winner, so late,
-  older and redelivered changes have no effect. Invalid rows go to a
-  quarantine sink.
+* feed merge: per catalogue id, Spark's stateful aggregation holds the
+  winning change by (change time, change id), so late changes win only when
+  they beat it and older or redelivered changes have no effect; each batch's
+  updated winners are written per epoch. Invalid rows go to a quarantine sink.
 * label rebuild: per raw preferred name, the state holds the row count and,
   while the name is unique, the one row that used it; when a second row
   arrives the earlier row is emitted again with its revised label.
@@ -80,47 +80,37 @@ def fill_tags_stream(rows: DataFrame, vocab: tg.Vocabulary, start_id: int = 0) -
 WINNER_FIELDS = ["id", "change_id", "op", *SOURCE_COLUMNS, "changed_at", "received_at"]
 
 
-def _winner_keeper(fields: list[str]):
-    """Per-id state function: emit a change only when it beats the held winner.
+def winners_stream(updates: DataFrame) -> DataFrame:
+    """Per id, the winning valid change so far, kept by Spark's stateful aggregation.
 
-    A closure over plain values that needs only pandas, so Spark ships it to
-    the Python workers by value.
+    ``max_by`` over (changed_at, change_id) is the state: a late change wins
+    only when it beats the held winner, while older changes and redelivered
+    copies leave it unchanged. The aggregation runs in the JVM with partial
+    aggregation before the shuffle; in update mode each micro-batch emits the
+    current winner of every id it touched.
     """
-    fields = list(fields)
+    valid = updates.where(up.invalid_reason().isNull())
+    payload = F.struct(*[F.col(c) for c in WINNER_FIELDS])
+    agg = valid.groupBy("id").agg(F.max_by(payload, F.struct("changed_at", "change_id")).alias("w"))
+    return agg.select(*[F.col(f"w.{c}").alias(c) for c in WINNER_FIELDS])
 
-    def keep(key, batches, state):
-        import pandas as pd
 
-        best = None
-        best_key = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["changed_at", "change_id"], kind="stable").iloc[[-1]]
-            k = (int(pd.Timestamp(top["changed_at"].iloc[0]).value), int(top["change_id"].iloc[0]))
-            if best_key is None or k > best_key:
-                best, best_key = top, k
-        if best is None:
-            return
-        if state.exists:
-            held = state.get
-            if best_key <= (int(held[0]), int(held[1])):
-                return
-        state.update((best_key[0], best_key[1]))
-        yield best[fields]
+def to_table_per_batch(df: DataFrame, table_dir: str, checkpoint_dir: str, output_mode: str = "update") -> StreamingQuery:
+    """Write each micro-batch to ``table_dir/epoch=<n>``, replacing that folder on a retry.
 
-    return keep
+    A replayed epoch overwrites its own folder, so every committed batch is
+    stored exactly once even when the sink cannot append in this output mode.
+    """
 
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch:020d}")
 
-def winners_stream(updates: DataFrame) -> DataFrame:
-    """Changes that beat the current winner of their id, as they arrive."""
-    valid = updates.where(up.invalid_reason().isNull()).select(*WINNER_FIELDS)
-    return valid.groupBy("id").applyInPandasWithState(
-        _winner_keeper(WINNER_FIELDS),
-        outputStructType=UPDATES_SCHEMA,
-        stateStructType="changed_at_ns long, change_id long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    return (
+        df.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode(output_mode)
+        .trigger(availableNow=True)
+        .start()
     )
 
 
@@ -239,10 +229,11 @@ def run_merge_updates(
 ) -> DataFrame:
     """Apply every feed row that has arrived to ``wine``; invalid rows go to ``out_dir/quarantine``."""
     updates = updates_stream(spark, source_dir, max_files_per_trigger)
-    winners = to_sink(winners_stream(updates), f"{out_dir}/winners", f"{out_dir}/checkpoint/winners")
+    winners = to_table_per_batch(winners_stream(updates), f"{out_dir}/winners", f"{out_dir}/checkpoint/winners")
     bad = to_sink(quarantine_stream(updates), f"{out_dir}/quarantine", f"{out_dir}/checkpoint/quarantine")
     run([winners, bad])
-    return merged_from_winners(wine, spark.read.schema(UPDATES_SCHEMA).parquet(f"{out_dir}/winners"))
+    emitted = spark.read.schema(UPDATES_SCHEMA).parquet(f"{out_dir}/winners/epoch=*")
+    return merged_from_winners(wine, emitted)
 
 
 def run_rebuild_labels(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
