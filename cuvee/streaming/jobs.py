@@ -11,9 +11,11 @@ the sink see only committed batches.
   winning change by (change time, change id), so late changes win only when
   they beat it and older or redelivered changes have no effect; each batch's
   updated winners are written per epoch. Invalid rows go to a quarantine sink.
-* label rebuild: per raw preferred name, the state holds the row count and,
-  while the name is unique, the one row that used it; when a second row
-  arrives the earlier row is emitted again with its revised label.
+* label rebuild: every row is emitted with its fallback label; per raw
+  preferred name, Spark's stateful aggregation holds the row count and the
+  earliest row, which is emitted with the name as its label while the count
+  is 1 and emitted again, revised, once the name repeats. The highest
+  revision per id is current.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cuvee.functions import tags as tg
 from cuvee.functions import text as tx
@@ -129,68 +130,52 @@ def merged_from_winners(wine: DataFrame, winners: DataFrame) -> DataFrame:
 REBUILD_OUT = "id long, source string, after string, rev int"
 
 
-def _name_tracker(unique_source: str, dup_source: str):
-    """Per-name state function: count rows, revise the first row once the name repeats.
+def rows_stream(rows: DataFrame) -> DataFrame:
+    """Every arriving row with its fallback label at revision 0.
 
-    A closure over plain values that needs only pandas, so Spark ships it to
-    the Python workers by value.
+    A blank name is final here; for a named row this is its label unless its
+    name turns out to be unique, which the per-name state decides.
     """
-
-    def track(key, batches, state):
-        import pandas as pd
-
-        if state.exists:
-            count, pending_id, pending_label, has_pending = state.get
-        else:
-            count, pending_id, pending_label, has_pending = 0, -1, None, False
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            if count == 0 and n == 1:
-                row = pdf.iloc[0]
-                yield pd.DataFrame(
-                    {"id": [int(row["id"])], "source": [unique_source], "after": [row["unique_label"]], "rev": [1]}
-                )
-                count, pending_id, pending_label, has_pending = 1, int(row["id"]), row["compose_label"], True
-                continue
-            out = [pd.DataFrame({"id": pdf["id"].astype("int64"), "source": dup_source, "after": pdf["compose_label"], "rev": 1})]
-            if has_pending:
-                out.append(pd.DataFrame({"id": [pending_id], "source": [dup_source], "after": [pending_label], "rev": [2]}))
-                has_pending, pending_label = False, None
-            count += n
-            yield pd.concat(out, ignore_index=True)
-        state.update((count, pending_id, pending_label, has_pending))
-
-    return track
-
-
-def rebuild_labels_stream(rows: DataFrame) -> DataFrame:
-    """Label revisions ``(id, source, after, rev)``; the highest ``rev`` per id is current.
-
-    Blank names need no state. Other names go through per-name state, keyed
-    on the raw value, as the table-wide uniqueness rule requires.
-    """
-    blank = rows.where(tx.is_blank("ws_name")).select(
+    blank = tx.is_blank("ws_name")
+    return rows.select(
         "id",
-        F.lit(tx.SOURCE_BLANK).alias("source"),
+        F.when(blank, F.lit(tx.SOURCE_BLANK)).otherwise(F.lit(tx.SOURCE_DUP)).alias("source"),
         tx.compose("winery_name", "name").alias("after"),
-        F.lit(1).alias("rev"),
+        F.lit(0).alias("rev"),
     )
+
+
+def name_state_stream(rows: DataFrame) -> DataFrame:
+    """Per non-blank raw name: its row count and earliest row, kept as aggregation state.
+
+    The earliest row is ordered by micro-batch timestamp, then id, so while a
+    name has one row that row is the one to label with the name; the
+    aggregation combines a hot name map-side before the shuffle.
+    """
     named = rows.where(~tx.is_blank("ws_name")).select(
-        "id",
         "ws_name",
-        tx.norm("ws_name").alias("unique_label"),
-        tx.compose("winery_name", "name").alias("compose_label"),
+        F.current_timestamp().alias("__batch_ts"),
+        F.struct(
+            F.col("id"),
+            tx.norm("ws_name").alias("unique_label"),
+            tx.compose("winery_name", "name").alias("compose_label"),
+        ).alias("__row"),
     )
-    tracked = named.groupBy("ws_name").applyInPandasWithState(
-        _name_tracker(tx.SOURCE_WS_NAME, tx.SOURCE_DUP),
-        outputStructType=REBUILD_OUT,
-        stateStructType="cnt long, pending_id long, pending_label string, has_pending boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    return named.groupBy("ws_name").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.min_by("__row", F.struct("__batch_ts", F.col("__row.id"))).alias("first"),
+    )
+
+
+def name_revisions(states: DataFrame) -> DataFrame:
+    """Label rows from name states: the first row is unique at count 1, revised once repeated."""
+    unique = F.col("cnt") == 1
+    return states.select(
+        F.col("first.id").alias("id"),
+        F.when(unique, F.lit(tx.SOURCE_WS_NAME)).otherwise(F.lit(tx.SOURCE_DUP)).alias("source"),
+        F.when(unique, F.col("first.unique_label")).otherwise(F.col("first.compose_label")).alias("after"),
+        F.when(unique, F.lit(1)).otherwise(F.lit(2)).alias("rev"),
     )
-    return blank.unionByName(tracked)
 
 
 def current_labels(revisions: DataFrame, start_id: int = 0) -> DataFrame:
@@ -237,7 +222,19 @@ def run_merge_updates(
 
 
 def run_rebuild_labels(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current table-wide unique-name labels for every row that has arrived."""
-    stream = rebuild_labels_stream(wine_stream(spark, source_dir, max_files_per_trigger))
-    run([to_sink(stream, f"{out_dir}/sink", f"{out_dir}/checkpoint")])
-    return current_labels(spark.read.schema(REBUILD_OUT).parquet(f"{out_dir}/sink"))
+    """Current table-wide unique-name labels for every row that has arrived.
+
+    Two queries over the same arrivals: every row at revision 0 (file sink),
+    and per-name state whose updated names are written each micro-batch as
+    revisions 1 and 2. The highest revision per id is the current label.
+    """
+    rows = wine_stream(spark, source_dir, max_files_per_trigger)
+    base = to_sink(rows_stream(rows), f"{out_dir}/rows", f"{out_dir}/checkpoint/rows")
+    states = to_table_per_batch(
+        name_revisions(name_state_stream(rows)), f"{out_dir}/names", f"{out_dir}/checkpoint/names"
+    )
+    run([base, states])
+    revisions = spark.read.schema(REBUILD_OUT).parquet(f"{out_dir}/rows").unionByName(
+        spark.read.schema(REBUILD_OUT).parquet(f"{out_dir}/names/epoch=*")
+    )
+    return current_labels(revisions)

@@ -29,12 +29,15 @@ FIRST = [
     (2, "Bora", "White", "Twin", None),
     (3, "Cima", "Rose", " ", None),
     (4, "Duna", "Brut", "Late", "kept"),
+    (10, "Gale", "Pet", "Echo", None),
 ]
 SECOND = [
     (5, "Elm", "Cava", "Twin", None),
     (6, "Fir", "Sec", "Late", None),
     (0, "Zero", "Nul", "Solo", None),
     (7, None, None, None, None),
+    # Arrives later with a smaller id than the first row named Echo.
+    (8, "Hill", "Nat", "Echo", None),
 ]
 
 
@@ -45,6 +48,7 @@ def test_label_streams_survive_a_restart(spark):
     fill1 = spark_rows(jobs.run_fill_labels(spark, src, f"{base}/fill"))
     rebuild1 = {r["id"]: r["after"] for r in jobs.run_rebuild_labels(spark, src, f"{base}/rebuild").collect()}
     assert rebuild1[2] == "Twin"
+    assert rebuild1[10] == "Echo"
     _wine(spark, SECOND).coalesce(1).write.mode("append").parquet(src)
     fill2 = jobs.run_fill_labels(spark, src, f"{base}/fill")
     rebuild2 = jobs.run_rebuild_labels(spark, src, f"{base}/rebuild")
@@ -54,6 +58,7 @@ def test_label_streams_survive_a_restart(spark):
     assert len(fill1) < fill2.count()
     want = lb.rebuild_labels(whole).select("id", "source", "after")
     assert spark_rows(rebuild2) == spark_rows(want)
+    assert {r["id"]: r["after"] for r in rebuild2.collect()}[10] == "Gale Pet"
 
 
 def _update(change_id, wid, op, name, changed, received):
@@ -79,8 +84,8 @@ def test_feed_stream_matches_batch_merge_after_restart(spark):
         # Redelivered copy of change 1.
         _update(1, 1, "upsert", "new one", T0 + dt.timedelta(hours=2), T0 + dt.timedelta(hours=2)),
         _update(6, 8, "upsert", "inserted", T0 + dt.timedelta(hours=3), T0 + dt.timedelta(days=3)),
-        _update(7, 3, "upsert", "same time, larger id", T0 + dt.timedelta(hours=4), T0 + dt.timedelta(days=3)),
-        _update(8, 3, "upsert", "same time, smaller id", T0 + dt.timedelta(hours=4), T0 + dt.timedelta(days=4)),
+        _update(7, 3, "upsert", "tie, smaller change id", T0 + dt.timedelta(hours=4), T0 + dt.timedelta(days=3)),
+        _update(8, 3, "upsert", "tie, larger change id", T0 + dt.timedelta(hours=4), T0 + dt.timedelta(days=4)),
     ]
     spark.createDataFrame(first, UPDATES_SCHEMA).coalesce(1).write.mode("append").parquet(src)
     jobs.run_merge_updates(spark, wine, src, f"{base}/job").count()
@@ -90,7 +95,7 @@ def test_feed_stream_matches_batch_merge_after_restart(spark):
     assert spark_rows(streamed) == spark_rows(batch)
     got = {r["id"]: r for r in streamed.collect()}
     assert got[1]["name"] == "new one"
-    assert got[3]["name"] == "same time, smaller id"
+    assert got[3]["name"] == "tie, larger change id"
     assert got[2]["deleted_at"] is not None
     quarantined = spark.read.parquet(f"{base}/job/quarantine")
     assert sorted(r["change_id"] for r in quarantined.select("change_id").distinct().collect()) == [3, 4]

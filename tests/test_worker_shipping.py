@@ -2,6 +2,8 @@
 
 A fresh process runs from an empty folder with the package only on the
 driver's path; the accent-folding UDF and a stateful stream must still work.
+(The streams keep their state in Spark's own aggregation, so they run no
+Python on the workers at all.)
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ print("STREAM", got)
 """
 
 
-def test_udf_and_state_functions_run_without_package_on_workers():
+def test_udf_and_streams_run_without_package_on_workers():
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     with tempfile.TemporaryDirectory() as cwd:
         out = subprocess.run(
