@@ -127,29 +127,24 @@ def _size_bytes(text: str) -> int:
     return int(m.group(1)) * _UNITS[m.group(2).lower()]
 
 
-def _few_splits(df: DataFrame) -> bool:
-    """True when the scan of ``df`` cannot yield a split per core.
+def _few_splits(spark: SparkSession, path: str) -> bool:
+    """True when a scan of the table at ``path`` cannot yield a split per core.
 
     That is the case when the table has fewer files than cores and is smaller
     in total than one maximal split per core: such files hold too few row
-    groups to split further. Only file metadata is read, and only for tables
-    with fewer files than cores.
+    groups to split further. One file-system summary call gives both numbers
+    without listing file names on the driver.
     """
-    spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= cores:
-        return False
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total < cores * _size_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    summary = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath)
+    if summary.getFileCount() >= cores:
+        return False
+    return summary.getLength() < cores * _size_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
 
 
-def spread(df: DataFrame, key: str | None) -> DataFrame:
+def spread(df: DataFrame, key: str | None, path: str | None) -> DataFrame:
     """Hash-partition a table whose scan cannot use all cores.
 
     A Parquet file is split only at row-group boundaries, so a table kept in
@@ -161,9 +156,10 @@ def spread(df: DataFrame, key: str | None) -> DataFrame:
     unchanged, with no shuffle added. Filters and column pruning still reach
     the scan.
     """
-    if not _few_splits(df):
+    spark = df.sparkSession
+    if path is None or not _few_splits(spark, path):
         return df
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(parts, key) if key else df.repartition(parts)
 
 
@@ -182,7 +178,7 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is not None:
         check_schema(df, schema, name)
     key = SPREAD_KEYS.get(name)
-    return spread(df, key) if key else df
+    return spread(df, key, table_path(root, name)) if key else df
 
 
 def load_wine(spark: SparkSession, root: str) -> DataFrame:
