@@ -20,6 +20,8 @@ the sink see only committed batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -96,15 +98,26 @@ def winners_stream(updates: DataFrame) -> DataFrame:
     return agg.select(*[F.col(f"w.{c}").alias(c) for c in WINNER_FIELDS])
 
 
+def _epoch_committed(spark: SparkSession, table_dir: str, epoch: int) -> bool:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/epoch={epoch:020d}-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def to_table_per_batch(df: DataFrame, table_dir: str, checkpoint_dir: str, output_mode: str = "update") -> StreamingQuery:
-    """Write each micro-batch to ``table_dir/epoch=<n>``, replacing that folder on a retry.
+    """Write each micro-batch once to its own folder ``table_dir/epoch=<n>-<attempt>``.
 
-    A replayed epoch overwrites its own folder, so every committed batch is
-    stored exactly once even when the sink cannot append in this output mode.
+    A replayed epoch whose folder was already committed is skipped, and an
+    attempt that died mid-write left no committed files, so every batch is
+    stored exactly once, nothing is ever deleted, and the sink works in
+    output modes the file sink does not support.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/epoch={epoch:020d}")
+        if _epoch_committed(batch.sparkSession, table_dir, epoch):
+            return
+        batch.write.mode("errorifexists").parquet(f"{table_dir}/epoch={epoch:020d}-{uuid.uuid4().hex[:12]}")
 
     return (
         df.writeStream.foreachBatch(write)
