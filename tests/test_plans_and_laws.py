@@ -91,3 +91,30 @@ def test_preview_limits(spark, limit):
     rows = cmd.rebuild_labels_preview(spark, root, limit=limit).collect()
     full = sorted(cmd.rebuild_labels(spark, root).collect(), key=lambda r: r["id"])
     assert sorted(rows, key=lambda r: r["id"]) == full[:limit]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_collation_rebuild_equals_case_and_accent_blind_brute_force(spark, folder):
+    import unicodedata
+    from collections import Counter
+
+    def key(s):
+        d = unicodedata.normalize("NFD", s)
+        return "".join(c for c in d if unicodedata.category(c) != "Mn").casefold()
+
+    root = sf_dir(folder)
+    rows = spark.read.parquet(f"{root}/wine.parquet").select("id", "ws_name").collect()
+    counts = Counter(key(r["ws_name"]) for r in rows if r["ws_name"] not in (None, ""))
+    got = {r["id"]: r["source"] for r in cmd.rebuild_labels_db_collation(spark, root).collect()}
+    assert set(got) == {r["id"] for r in rows if r["id"] > 0}
+    for r in rows:
+        if r["id"] <= 0:
+            continue
+        w = r["ws_name"]
+        if w is None or w.strip() == "":
+            want = tx.SOURCE_BLANK
+        elif counts[key(w)] >= 2:
+            want = tx.SOURCE_DUP
+        else:
+            want = tx.SOURCE_WS_NAME
+        assert got[r["id"]] == want, w
