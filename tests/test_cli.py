@@ -39,3 +39,11 @@ def test_run_mode_rejects_repeated_ids(spark, tmp_path):
     wine.unionByName(wine.limit(1)).write.parquet(str(root / "wine.parquet"))
     with pytest.raises(KeyCheckError):
         main(["fill-labels", "--root", str(root), "--mode", "run", "--out", str(tmp_path / "out")], spark)
+
+
+def test_run_mode_enrich_and_merge_publish_the_same_tables_as_the_jobs(spark):
+    root = sf_dir("sf0.001")
+    for job, reference in (("enrich", cmd.enrich_catalogue), ("merge-updates", cmd.merge_wine_updates)):
+        out = tempfile.mkdtemp(prefix="cuvee-cli-")
+        report = main([job, "--root", root, "--mode", "run", "--out", out], spark)
+        assert spark_rows(spark.read.parquet(report["snapshot"])) == spark_rows(reference(spark, root))
