@@ -40,6 +40,7 @@ def write_snapshot(
     check=None,
     drop: tuple[str, ...] = (),
     version: str | None = None,
+    sort_by: str | None = "id",
 ) -> tuple[str, dict]:
     """Write ``df`` as a new, unpublished version below ``root``.
 
@@ -57,6 +58,10 @@ def write_snapshot(
         out = out.observe(obs, *[c.alias(k) for k, c in metrics.items()])
     if drop:
         out = out.drop(*drop)
+    if sort_by and sort_by in out.columns:
+        # A local sort, no shuffle: row groups get narrow key statistics, so
+        # later key-range reads skip most of them.
+        out = out.sortWithinPartitions(sort_by)
     out.write.mode("errorifexists").parquet(path)
     if obs is not None:
         observed = dict(obs.get)

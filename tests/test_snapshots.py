@@ -55,3 +55,16 @@ def test_scratch_folders_live_under_the_checkpoint_setting(spark):
     assert base == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
     assert a != b and a.startswith(f"{base}/cuvee/job-")
+
+
+def test_snapshot_files_are_sorted_by_id(spark):
+    import pyarrow.parquet as pq
+
+    root = tempfile.mkdtemp(prefix="cuvee-snap-")
+    df = spark.range(0, 2000).select((F.col("id") * 7919 % 2000).alias("id")).repartition(3)
+    path, _ = snap.write_and_publish(df, root)
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    assert files
+    for f in files:
+        ids = pq.read_table(os.path.join(path, f)).column("id").to_pylist()
+        assert ids == sorted(ids)
