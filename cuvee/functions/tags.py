@@ -31,12 +31,14 @@ def _state(tokens: Column, cur: Column, depth: Column) -> Column:
     return F.struct(tokens.alias("tokens"), cur.alias("cur"), depth.alias("depth"))
 
 
-def split_list(c) -> Column:
+def split_list(c, strip: bool = True) -> Column:
     """Split on commas at bracket depth 0; strip each token; drop empty tokens.
 
     '(' raises the depth, ')' lowers it but never below 0, and an unclosed
     '(' keeps the rest of the text in one token. Quotes and other brackets
     are ordinary characters. Lists without '(' take the plain split.
+    ``strip=False`` returns the raw pieces, blank ones included, for callers
+    that normalise every token anyway.
     """
     text = F.coalesce(_col(c), F.lit(""))
     pieces = F.regexp_extract_all(text, F.lit(PIECES), 0)
@@ -56,6 +58,8 @@ def split_list(c) -> Column:
         lambda acc: F.array_append(acc["tokens"], acc["cur"]),
     )
     raw = F.when(text.contains("("), folded).otherwise(F.split(text, ",", -1))
+    if not strip:
+        return raw
     return F.filter(F.transform(raw, strip_ws), lambda t: t != F.lit(""))
 
 
@@ -152,10 +156,14 @@ def is_excluded(c, vocab: Vocabulary, normalised: bool = False) -> Column:
     return key.isin(vocab.excluded)
 
 
-def candidates(vv, ws) -> Column:
-    """Split tokens of the list column, then the single-tag column unsplit unless blank."""
+def candidates(vv, ws, strip: bool = True) -> Column:
+    """Split tokens of the list column, then the single-tag column unsplit unless blank.
+
+    With ``strip=False`` the list tokens are raw and may be blank; a caller
+    that maps them through :func:`canonical` gets '' for those and drops them.
+    """
     single = F.when(~is_blank(ws), F.array(_col(ws))).otherwise(_empty())
-    return F.concat(split_list(vv), single)
+    return F.concat(split_list(vv, strip), single)
 
 
 def dedupe_ci(arr: Column, tag=lambda x: x, element_type: str = "string") -> Column:
@@ -186,14 +194,16 @@ def has_no_tags(vv, ws, vocab: Vocabulary) -> Column:
     the merge twice.
     """
     return F.forall(
-        candidates(vv, ws),
+        candidates(vv, ws, strip=False),
         lambda x: (canonical(x, vocab) == F.lit("")) | is_excluded(canonical(x, vocab), vocab, normalised=True),
     )
 
 
 def merge_tags(vv, ws, vocab: Vocabulary) -> Column:
     """Ordered canonical tags of both sources, distinct ignoring case, never NULL."""
-    mapped = F.transform(candidates(vv, ws), lambda x: canonical(x, vocab))
+    # Every candidate is normalised by the mapping, which also strips it, so
+    # the split skips its own strip; blank pieces map to '' and are dropped.
+    mapped = F.transform(candidates(vv, ws, strip=False), lambda x: canonical(x, vocab))
     kept = F.filter(mapped, lambda x: (x != F.lit("")) & ~is_excluded(x, vocab, normalised=True))
     return F.coalesce(dedupe_ci(kept), _empty())
 
