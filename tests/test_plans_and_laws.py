@@ -118,3 +118,31 @@ def test_collation_rebuild_equals_case_and_accent_blind_brute_force(spark, folde
         else:
             want = tx.SOURCE_WS_NAME
         assert got[r["id"]] == want, w
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_vocabulary_join_path_equals_inlined_path_on_tables(spark, folder):
+    from cuvee.functions import tags as tg
+    from cuvee.operators import tags as ot
+    from cuvee.sources.catalog import load
+
+    root = sf_dir(folder)
+    wine = load_wine(spark, root)
+    syn, exc = load(spark, root, "pairing_synonyms"), load(spark, root, "pairing_exclusions")
+    vocab = tg.load_vocabulary(syn, exc)
+    inlined = wine.select("id", tg.merge_tags("vv_parings", "ws_paring", vocab).alias("tags"))
+    joined = ot.merge_by_join(wine, syn, exc)
+    assert spark_rows(joined) == spark_rows(inlined)
+
+
+def test_row_local_jobs_do_not_shuffle_a_many_file_table(spark, tmp_path):
+    from cuvee.sources.catalog import load
+
+    src = sf_dir("sf0.001")
+    root = str(tmp_path)
+    cores = spark.sparkContext.defaultParallelism
+    load_wine(spark, src).repartition(cores * 2).write.parquet(f"{root}/wine.parquet")
+    for name in ("pairing_synonyms", "pairing_exclusions"):
+        load(spark, src, name).write.parquet(f"{root}/{name}.parquet")
+    for df in (cmd.fill_labels(spark, root), cmd.fill_tags(spark, root), cmd.merge_tags(spark, root)):
+        assert "Exchange" not in _plan(df)
