@@ -104,9 +104,17 @@ def _accent_stripper():
     def strip_marks(s: pd.Series) -> pd.Series:
         import unicodedata
 
+        # Combining marks of the Basic Multilingual Plane as a translate
+        # table; rarer marks above it are checked one character at a time.
+        marks = {cp: None for cp in range(0x10000) if unicodedata.category(chr(cp)) == "Mn"}
+
         def one(text):
-            decomposed = unicodedata.normalize("NFD", text)
-            return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
+            if text.isascii():
+                return text
+            decomposed = unicodedata.normalize("NFD", text).translate(marks)
+            if any(ord(ch) > 0xFFFF for ch in decomposed):
+                decomposed = "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn")
+            return decomposed
 
         return s.map(one, na_action="ignore")
 

@@ -146,3 +146,13 @@ def test_row_local_jobs_do_not_shuffle_a_many_file_table(spark, tmp_path):
         load(spark, src, name).write.parquet(f"{root}/{name}.parquet")
     for df in (cmd.fill_labels(spark, root), cmd.fill_tags(spark, root), cmd.merge_tags(spark, root)):
         assert "Exchange" not in _plan(df)
+
+
+def test_duplicate_sides_aggregate_before_the_shuffle(spark):
+    root = sf_dir("sf0.01")
+    for df in (cmd.rebuild_labels(spark, root), cmd.repair_duplicate_groups(spark, root)):
+        plan = _plan(df)
+        assert "partial_count(1)" in plan
+        below = plan[plan.index("partial_count(1)"):]
+        assert "FileScan" in below
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
