@@ -431,9 +431,10 @@ def resume_fill_labels(spark: SparkSession, root: str, progress: str, batches: i
 def resume_fill_tags(spark: SparkSession, root: str, progress: str, batches: int = 8) -> DataFrame:
     """Continue a tag fill after the last id committed under ``progress``; returns this run's rows."""
     syn, exc = _vocab_tables(spark, root)
+    vocab = tp.vocabulary(syn, exc)
 
     def job(wine, lo, hi):
-        return tp.fill_tags(ch.key_range(wine, lo, hi), syn, exc, start_id=lo)
+        return tp.fill_tags(ch.key_range(wine, lo, hi), syn, exc, start_id=lo, vocab=vocab)
 
     paths = rs.run_batched(spark, load_wine(spark, root), job, progress, batches)
     return rs.read_batches(spark, paths, TAG_CHANGE_SCHEMA)

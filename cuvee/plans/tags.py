@@ -25,9 +25,20 @@ def vocabulary(synonyms: DataFrame, exclusions: DataFrame) -> tg.Vocabulary | No
         return None
 
 
-def merged(wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``(id, *keep, tags)``: both sources merged into one canonical list per row."""
-    vocab = vocabulary(synonyms, exclusions)
+def merged(
+    wine: DataFrame,
+    synonyms: DataFrame,
+    exclusions: DataFrame,
+    keep: tuple[str, ...] = (),
+    vocab: tg.Vocabulary | None = None,
+) -> DataFrame:
+    """``(id, *keep, tags)``: both sources merged into one canonical list per row.
+
+    ``vocab`` reuses a vocabulary already loaded (for example once per run of
+    many batches); otherwise it is loaded here, or joins are used when it is
+    too large to inline.
+    """
+    vocab = vocab or vocabulary(synonyms, exclusions)
     if vocab is not None:
         return wine.select("id", *keep, tg.merge_tags("vv_parings", "ws_paring", vocab).alias("tags"))
     tags = ot.merge_by_join(wine, synonyms, exclusions)
@@ -35,11 +46,15 @@ def merged(wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame, keep: tu
 
 
 def fill_tags(
-    wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame, start_id: int | None = DEFAULT_START_ID
+    wine: DataFrame,
+    synonyms: DataFrame,
+    exclusions: DataFrame,
+    start_id: int | None = DEFAULT_START_ID,
+    vocab: tg.Vocabulary | None = None,
 ) -> DataFrame:
     """``(id, tags, after)`` for every row with NULL ``pairing``; ``after`` is the stored JSON text."""
     rows = ch.unfilled(ch.key_range(wine, start_id, None), "pairing")
-    m = merged(rows, synonyms, exclusions)
+    m = merged(rows, synonyms, exclusions, vocab=vocab)
     return m.select("id", "tags", tg.encode_tags("tags").alias("after"))
 
 
