@@ -5,11 +5,13 @@ round gives every key the smallest label of its rows, then every row the
 smallest label of its keys, then replaces each label by the label of the row
 it names (pointer jumping), so a long chain of links converges in about
 log-many rounds rather than one round per link. Labels start as row ids and
-are always ids of rows in the same component. No pair of rows is ever
-formed, so a key shared by a third of the table costs one partial minimum per
-partition, not a quadratic join. Each round's labels are checkpointed to the
-session's checkpoint folder, so lineage stays short and a lost executor
-recomputes at most one round.
+are always ids of rows in the same component. No pair of rows is ever formed.
+
+Key labels and row labels are written to the shared folder and read back
+before they are joined. The lineage stays one step long, a lost executor
+costs no earlier round, and both sides of each join get an exchange of their
+own, so adaptive execution can split a key or component that holds a large
+share of all rows.
 """
 
 from __future__ import annotations
@@ -17,34 +19,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuvee.session import shared_dir
-
-MAX_ROUNDS = 100
+from cuvee.session import staged
 
 
-def components(memberships: DataFrame, node: str = "id", key: str = "key", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(node, component)`` for every node of ``memberships``; component is the smallest node id.
+def components(memberships: DataFrame, node: str = "id", key: str = "key") -> DataFrame:
+    """``(node, component)`` for every node that shares a key; component is the smallest node id.
 
     ``memberships`` holds one row per (node, key) link. Keys held by a single
-    node cannot link anything and are dropped first.
+    node cannot link anything and are dropped first. Labels only ever fall, so
+    the rounds end when all rows of each key agree.
     """
-    spark = memberships.sparkSession
-    shared_dir(spark)
-    m = memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
-    shared = m.groupBy("k").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1).select("k")
-    m = m.join(shared, "k", "left_semi").checkpoint()
-    labels = m.groupBy("n").agg(F.min("n").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_labels = m.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        hop = m.join(key_labels, "k").groupBy("n").agg(F.min("kl").alias("label"))
-        jump = hop.select(F.col("n").alias("label"), F.col("label").alias("label2"))
-        new = (
-            hop.join(jump, "label", "left")
-            .select("n", F.least(F.col("label"), F.coalesce(F.col("label2"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        moved = new.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") < F.col("old")).limit(1).count()
-        labels = new
-        if moved == 0:
+    links = memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
+    shared = staged(links.groupBy("k").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("k"), "shared-keys")
+    links = staged(links.join(shared, "k", "left_semi"), "links")
+    labels = links.select("n").distinct().withColumn("label", F.col("n"))
+    while True:
+        seen = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        keys = staged(seen, "key-labels")
+        if keys.where("low < high").isEmpty():
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        hop = staged(links.join(keys, "k").groupBy("n").agg(F.min("low").alias("label")), "row-labels")
+        jump = hop.select(F.col("n").alias("label"), F.col("label").alias("further"))
+        labels = staged(
+            hop.join(jump, "label", "left").select("n", F.least("label", F.coalesce("further", "label")).alias("label")), "labels"
+        )

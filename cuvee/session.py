@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,6 +34,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/cuvee/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    This cuts the lineage at a copy that outlives any executor, and it gives
+    Spark the table's true size: later joins are broadcast only below the
+    session's threshold, and otherwise use exchanges of their own, whose
+    skewed partitions adaptive execution can split.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "cuvee", cores: str = "*", partitions: int = 8, memory: str = "8g") -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     return (
