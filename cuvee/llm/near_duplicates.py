@@ -217,8 +217,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
             if linked.any():
                 yield pd.DataFrame({"rep": reps, "links": linked.sum(axis=1), "root": reps[_groups(linked)]})
 
+    # The texts of families are found by a sort-merge join at every size, so that small runs show what large ones cost.
     wanted = cells.groupBy("rep").agg(F.collect_list(F.struct("cell", "upper")).alias("cells"))
-    bodies = df.select(F.col(key).cast("bigint").alias("rep"), text_or_empty(text).alias("text")).join(wanted, "rep")
+    bodies = df.select(F.col(key).cast("bigint").alias("rep"), text_or_empty(text).alias("text")).join(wanted.hint("merge"), "rep")
     sets = bodies.select("rep", "text", F.inline("cells")).mapInPandas(shingle_sets, "rep bigint, cell bigint, upper int, set binary")
     sets = sets.repartition("cell").sortWithinPartitions("cell", "rep")
     found = staged(sets.mapInPandas(verify, "rep bigint, links bigint, root bigint").where("links > 0"), "verified")
