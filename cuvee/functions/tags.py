@@ -8,6 +8,7 @@ evaluated in the JVM, one row at a time, with no shuffle.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -70,39 +71,18 @@ def tag_key(c) -> Column:
 
 @dataclass
 class Vocabulary:
-    """Canonical tag map and exclusion keys, small enough to inline in the plan.
+    """Canonical tag map and exclusion keys, inlined in the plan.
 
     ``mapping`` maps tag keys to the normalised canonical tag of the entry
-    with the smallest ``seq``; ``seqs`` maps the same keys to that ``seq``.
+    with the smallest ``seq``.
     """
 
     mapping: dict[str, str]
-    seqs: dict[str, int]
     excluded: list[str] = field(default_factory=list)
 
     def map_column(self) -> Column:
-        if not self.mapping:
-            return F.create_map().cast("map<string,string>")
-        items = []
-        for k, v in self.mapping.items():
-            items += [F.lit(k), F.lit(v)]
-        return F.create_map(*items)
-
-    def seq_column(self) -> Column:
-        if not self.seqs:
-            return F.create_map().cast("map<string,int>")
-        items = []
-        for k, v in self.seqs.items():
-            items += [F.lit(k), F.lit(v)]
-        return F.create_map(*items)
-
-
-# Largest vocabulary inlined as a literal map; beyond it the lookup runs as a join.
-MAX_INLINE_ENTRIES = 256
-
-
-class VocabularyTooLarge(ValueError):
-    """The vocabulary exceeds the size that is inlined into the plan."""
+        # One literal however many entries there are; it is folded to a map before the job starts.
+        return F.from_json(F.lit(json.dumps(self.mapping)), "map<string,string>")
 
 
 def winning_synonyms(synonyms: DataFrame) -> DataFrame:
@@ -121,20 +101,14 @@ def exclusion_keys(exclusions: DataFrame) -> DataFrame:
     return exclusions.select(tag_key("tag").alias("key")).distinct()
 
 
-def load_vocabulary(synonyms: DataFrame, exclusions: DataFrame, max_entries: int = MAX_INLINE_ENTRIES) -> Vocabulary:
-    """Collect a vocabulary of at most ``max_entries`` keys, else raise :class:`VocabularyTooLarge`.
+def load_vocabulary(synonyms: DataFrame, exclusions: DataFrame) -> Vocabulary:
+    """The whole vocabulary, to be inlined into plans.
 
-    The collect is bounded by a limit, so an oversized table never reaches
-    the driver in full.
+    It is written by hand and does not grow with the catalogue.
     """
-    syn = winning_synonyms(synonyms).limit(max_entries + 1).collect()
-    exc = exclusion_keys(exclusions).limit(max_entries + 1).collect()
-    if len(syn) > max_entries or len(exc) > max_entries:
-        raise VocabularyTooLarge(f"more than {max_entries} entries")
     return Vocabulary(
-        mapping={r["key"]: r["target"] for r in syn},
-        seqs={r["key"]: r["seq"] for r in syn},
-        excluded=sorted(r["key"] for r in exc),
+        mapping={r["key"]: r["target"] for r in winning_synonyms(synonyms).collect()},
+        excluded=sorted(r["key"] for r in exclusion_keys(exclusions).collect()),
     )
 
 

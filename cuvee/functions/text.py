@@ -101,12 +101,16 @@ def _accent_stripper():
     do not need this package installed.
     """
 
+    marks: dict[int, None] = {}
+
     def strip_marks(s: pd.Series) -> pd.Series:
         import unicodedata
 
         # Combining marks of the Basic Multilingual Plane as a translate
-        # table; rarer marks above it are checked one character at a time.
-        marks = {cp: None for cp in range(0x10000) if unicodedata.category(chr(cp)) == "Mn"}
+        # table, made once per task; rarer marks above it are checked one
+        # character at a time.
+        if not marks:
+            marks.update({cp: None for cp in range(0x10000) if unicodedata.category(chr(cp)) == "Mn"})
 
         def one(text):
             if text.isascii():

@@ -103,6 +103,17 @@ def duplicate_values(
     )
 
 
+def _lookup(df: DataFrame) -> DataFrame:
+    """The aggregated side of a join back to the rows, dealt evenly over the tasks.
+
+    An aggregate is already partitioned by its key, and a join would build on
+    that; adaptive execution can then not split a key that many rows hold. After
+    this small exchange both sides of the join get exchanges of their own,
+    which it can split.
+    """
+    return df.hint("rebalance")
+
+
 def group_members(
     df: DataFrame,
     groups: DataFrame,
@@ -115,22 +126,10 @@ def group_members(
     Plain equality, so rows with a NULL key part never match. No survivor is
     chosen and no row is dropped.
     """
-    g = groups.select(*keys, F.col(count_col).alias(size_col))
+    g = _lookup(groups.select(*keys, F.col(count_col).alias(size_col)))
     return df.join(g, list(keys), "inner")
 
 
-def _spread_salt(df: DataFrame, never_match: Column, salt_from: str | None) -> Column:
-    """A join-key salt that is 0 for rows that can match and varies for rows that cannot.
-
-    Rows whose key is NULL never match, yet a plain hash join sends all of
-    them to one task. Adding this salt to both sides (0 on the lookup side)
-    spreads them over all partitions without changing any match.
-    """
-    # Deterministic, so a recomputed task routes every row as before.
-    spread = F.col(salt_from) if salt_from and salt_from in df.columns else F.xxhash64(*df.columns)
-    return F.when(never_match, spread.cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-
-
 def flag_duplicates(
     df: DataFrame,
     dups: DataFrame,
@@ -139,24 +138,16 @@ def flag_duplicates(
     key: str | None = None,
     collation: str | None = None,
     dup_key_col: str | None = None,
-    salt_from: str | None = "id",
 ) -> DataFrame:
     """Add ``flag_col``: true exactly when the value of ``c`` is a key of ``dups``.
 
     NULL and '' are never duplicates. The flag is never NULL.
     """
     dup_key_col = dup_key_col or c
-    d = dups.select(
-        F.col(dup_key_col).alias("__dup_key"),
-        F.lit(0).cast("bigint").alias("__dup_salt"),
-        F.lit(True).alias("__is_dup"),
-    )
-    never = F.col(c).isNull() | (F.col(c) == F.lit(""))
-    left = df.withColumn("__salt", _spread_salt(df, never, salt_from))
-    cond = (value_key(c, key, collation) == F.col("__dup_key")) & (F.col("__salt") == F.col("__dup_salt"))
-    joined = left.join(d, cond, "left")
+    d = _lookup(dups.select(F.col(dup_key_col).alias("__dup_key"), F.lit(True).alias("__is_dup")))
+    joined = df.join(d, value_key(c, key, collation) == F.col("__dup_key"), "left")
     return joined.withColumn(flag_col, F.coalesce(F.col("__is_dup"), F.lit(False))).drop(
-        "__dup_key", "__is_dup", "__salt", "__dup_salt"
+        "__dup_key", "__is_dup"
     )
 
 
@@ -165,23 +156,14 @@ def flag_groups(
     groups: DataFrame,
     keys: Sequence[str] = GROUP_KEYS,
     flag_col: str = "in_group",
-    salt_from: str | None = "id",
 ) -> DataFrame:
     """Add ``flag_col``: true exactly when the row's key tuple is a group of ``groups``."""
     keys = list(keys)
-    g = groups.select(
-        *[F.col(k).alias(f"__g_{k}") for k in keys],
-        F.lit(0).cast("bigint").alias("__g_salt"),
-        F.lit(True).alias("__in"),
-    )
-    never = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    left = df.withColumn("__salt", _spread_salt(df, never, salt_from))
-    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__g_{k}") for k in keys]) & (
-        F.col("__salt") == F.col("__g_salt")
-    )
-    joined = left.join(g, cond, "left")
+    g = _lookup(groups.select(*[F.col(k).alias(f"__g_{k}") for k in keys], F.lit(True).alias("__in")))
+    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"__g_{k}") for k in keys])
+    joined = df.join(g, cond, "left")
     return joined.withColumn(flag_col, F.coalesce(F.col("__in"), F.lit(False))).drop(
-        *[f"__g_{k}" for k in keys], "__g_salt", "__in", "__salt"
+        *[f"__g_{k}" for k in keys], "__in"
     )
 
 

@@ -1,11 +1,6 @@
 """Tag pipelines over whole tables: one row per tag, or one list per row.
 
-The array path (:mod:`cuvee.functions.tags`) inlines a small vocabulary into
-the plan and never shuffles. :func:`merge_by_join` is the path for a
-vocabulary too large to inline: it explodes the candidates, looks them up
-with joins (Spark broadcasts the vocabulary side when its measured size
-allows and shuffles otherwise), and regroups each row's tags with one
-aggregation keyed by id.
+The vocabulary is inlined into the plan, so none of these shuffles.
 """
 
 from __future__ import annotations
@@ -14,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuvee.functions import tags as tg
-from cuvee.functions.text import norm
 
 ENTRY_TYPE = "struct<pos:int,tag:string>"
 
@@ -60,32 +54,3 @@ def deduped_rows(wine: DataFrame, vocab: tg.Vocabulary, list_col: str = "vv_pari
 def candidate_rows(wine: DataFrame, list_col: str = "vv_parings", single_col: str = "ws_paring") -> DataFrame:
     """Every candidate occurrence: split tokens, then the single-tag column unless blank."""
     return wine.select("id", F.posexplode(tg.candidates(list_col, single_col)).alias("pos", "cand"))
-
-
-def merge_by_join(
-    wine: DataFrame,
-    synonyms: DataFrame,
-    exclusions: DataFrame,
-    list_col: str = "vv_parings",
-    single_col: str = "ws_paring",
-) -> DataFrame:
-    """``(id, tags)`` for every row of ``wine``, for a vocabulary of any size."""
-    cands = wine.select("id", F.posexplode_outer(tg.candidates(list_col, single_col)).alias("pos", "cand"))
-    syn = tg.winning_synonyms(synonyms).select(F.col("key").alias("__key"), F.col("target").alias("__target"))
-    exc = tg.exclusion_keys(exclusions).select(F.col("key").alias("__xkey"), F.lit(True).alias("__excluded"))
-    mapped = (
-        cands.withColumn("__ckey", tg.tag_key("cand"))
-        .join(syn, F.col("__ckey") == F.col("__key"), "left")
-        .withColumn("tag", F.coalesce(F.col("__target"), norm("cand")))
-        .join(exc, F.lower(F.col("tag")) == F.col("__xkey"), "left")
-    )
-    keep = F.col("tag").isNotNull() & (F.col("tag") != F.lit("")) & F.col("__excluded").isNull()
-    grouped = mapped.groupBy("id").agg(
-        F.sort_array(F.collect_list(F.when(keep, F.struct("pos", "tag")))).alias("__entries")
-    )
-    return grouped.select(
-        "id",
-        F.transform(
-            tg.dedupe_ci(F.col("__entries"), tag=lambda e: e["tag"], element_type=ENTRY_TYPE), lambda e: e["tag"]
-        ).alias("tags"),
-    )

@@ -254,11 +254,7 @@ def _vocab_tables(spark: SparkSession, root: str):
 
 
 def _vocab(spark: SparkSession, root: str) -> tg.Vocabulary:
-    syn, exc = _vocab_tables(spark, root)
-    vocab = tp.vocabulary(syn, exc)
-    if vocab is None:
-        raise tg.VocabularyTooLarge("the per-token views need an inlined vocabulary")
-    return vocab
+    return tg.load_vocabulary(*_vocab_tables(spark, root))
 
 
 def split_tags(spark: SparkSession, root: str) -> DataFrame:

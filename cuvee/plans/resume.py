@@ -3,9 +3,11 @@
 A long fill is cut into consecutive id ranges. Each batch is one Spark job
 that writes its change rows as a folder (committed atomically by the output
 committer); only after that commit is a progress marker naming the batch's
-last id created. A restart reads the largest recorded id and continues
+last id and folder created. A restart reads the largest recorded id and continues
 strictly after it, so no committed batch is lost or written twice, and a batch
-interrupted before its marker is simply written again under a new name.
+interrupted before its marker is simply written again under a new name. Read
+the result with :func:`committed_changes`, which leaves out folders without a
+marker.
 """
 
 from __future__ import annotations
@@ -22,27 +24,29 @@ MARKER_PREFIX = "last_id="
 
 
 class ProgressLog:
-    """Markers ``<root>/_progress/last_id=<id>``, one per committed batch."""
+    """Markers ``<root>/_progress/last_id=<id>@<folder>``, one per committed batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.dir = f"{self.root}/_progress"
 
-    def record(self, last_id: int) -> None:
-        fs, path = snap._fs(self.spark, f"{self.dir}/{MARKER_PREFIX}{last_id:020d}")
+    def record(self, last_id: int, folder: str = "") -> None:
+        fs, path = snap._fs(self.spark, f"{self.dir}/{MARKER_PREFIX}{last_id:020d}@{folder}")
         fs.create(path, True).close()
 
-    def last_committed(self) -> int | None:
+    def _markers(self) -> list[tuple[int, str]]:
         fs, path = snap._fs(self.spark, self.dir)
-        if not fs.exists(path):
-            return None
-        ids = [
-            int(st.getPath().getName()[len(MARKER_PREFIX):])
-            for st in fs.listStatus(path)
-            if st.getPath().getName().startswith(MARKER_PREFIX)
-        ]
-        return max(ids) if ids else None
+        names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+        parts = [n[len(MARKER_PREFIX):].partition("@") for n in names if n.startswith(MARKER_PREFIX)]
+        return sorted((int(last), folder) for last, _, folder in parts)
+
+    def last_committed(self) -> int | None:
+        return max((last for last, _ in self._markers()), default=None)
+
+    def committed_folders(self) -> list[str]:
+        """The change folders whose batches were committed, in order of id."""
+        return [f"{self.root}/changes/{folder}" for _, folder in self._markers() if folder]
 
 
 def batch_bounds(rows: DataFrame, start_id: int | None, batches: int) -> list[int]:
@@ -81,9 +85,10 @@ def run_batched(
     lo = start_id if resume_at is None else max(resume_at, start_id if start_id is not None else resume_at)
     written = []
     for hi in batch_bounds(wine, lo, batches):
-        path = f"{out_root}/changes/upto={hi:020d}-{snap.new_version()}"
+        folder = f"upto={hi:020d}-{snap.new_version()}"
+        path = f"{log.root}/changes/{folder}"
         job(wine, lo, hi).write.mode("errorifexists").parquet(path)
-        log.record(hi)
+        log.record(hi, folder)
         written.append(path)
         lo = hi
     return written
@@ -93,3 +98,8 @@ def read_batches(spark: SparkSession, paths: list[str], schema) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def committed_changes(spark: SparkSession, out_root: str, schema) -> DataFrame:
+    """All change rows that the runs into ``out_root`` committed, each once."""
+    return read_batches(spark, ProgressLog(spark, out_root).committed_folders(), schema)

@@ -17,14 +17,6 @@ from cuvee.operators import tags as ot
 DEFAULT_START_ID = 0
 
 
-def vocabulary(synonyms: DataFrame, exclusions: DataFrame) -> tg.Vocabulary | None:
-    """The vocabulary to inline, or None when it is too large and joins must be used."""
-    try:
-        return tg.load_vocabulary(synonyms, exclusions)
-    except tg.VocabularyTooLarge:
-        return None
-
-
 def merged(
     wine: DataFrame,
     synonyms: DataFrame,
@@ -34,15 +26,11 @@ def merged(
 ) -> DataFrame:
     """``(id, *keep, tags)``: both sources merged into one canonical list per row.
 
-    ``vocab`` reuses a vocabulary already loaded (for example once per run of
-    many batches); otherwise it is loaded here, or joins are used when it is
-    too large to inline.
+    ``vocab`` reuses a vocabulary already loaded, for example once per run of
+    many batches.
     """
-    vocab = vocab or vocabulary(synonyms, exclusions)
-    if vocab is not None:
-        return wine.select("id", *keep, tg.merge_tags("vv_parings", "ws_paring", vocab).alias("tags"))
-    tags = ot.merge_by_join(wine, synonyms, exclusions)
-    return wine.select("id", *keep).join(tags, "id", "inner") if keep else tags
+    vocab = vocab or tg.load_vocabulary(synonyms, exclusions)
+    return wine.select("id", *keep, tg.merge_tags("vv_parings", "ws_paring", vocab).alias("tags"))
 
 
 def fill_tags(
@@ -78,11 +66,8 @@ def unfillable_tags(
 ) -> DataFrame:
     """Unfilled rows whose merged list is empty: id and the raw tag columns."""
     rows = ch.unfilled(ch.key_range(wine, start_id, None), "pairing")
-    vocab = vocabulary(synonyms, exclusions)
-    if vocab is not None:
-        return rows.where(tg.has_no_tags("vv_parings", "ws_paring", vocab)).select("id", "vv_parings", "ws_paring")
-    m = merged(rows, synonyms, exclusions, keep=("vv_parings", "ws_paring"))
-    return m.where(F.size("tags") == 0).select("id", "vv_parings", "ws_paring")
+    vocab = tg.load_vocabulary(synonyms, exclusions)
+    return rows.where(tg.has_no_tags("vv_parings", "ws_paring", vocab)).select("id", "vv_parings", "ws_paring")
 
 
 def tag_frequency(tags: DataFrame) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,69 +114,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-
-
-def _size_bytes(text: str) -> int:
-    """A Spark size setting such as '134217728b' or '128m' in bytes."""
-    m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]*)\s*", str(text))
-    if not m or m.group(2).lower() not in _UNITS:
-        raise ValueError(f"not a size: {text!r}")
-    return int(m.group(1)) * _UNITS[m.group(2).lower()]
-
-
-def _few_splits(spark: SparkSession, path: str) -> bool:
-    """True when a scan of the table at ``path`` cannot yield a split per core.
-
-    That is the case when the table has fewer files than cores and is smaller
-    in total than one maximal split per core: such files hold too few row
-    groups to split further. One file-system summary call gives both numbers
-    without listing file names on the driver.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    summary = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(jpath)
-    if summary.getFileCount() >= cores:
-        return False
-    return summary.getLength() < cores * _size_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-
-
-def spread(df: DataFrame, key: str | None, path: str | None) -> DataFrame:
-    """Hash-partition a table whose scan cannot use all cores.
-
-    A Parquet file is split only at row-group boundaries, so a table kept in
-    a few small files is read by a few tasks, and every projection after the
-    scan runs on those tasks alone. Such a table is hash-partitioned by its
-    key into the session's shuffle partition count, which a later join or
-    aggregation on that key reuses without another exchange. A table stored
-    as many files or large files (the normal case on a cluster) is returned
-    unchanged, with no shuffle added. Filters and column pruning still reach
-    the scan.
-    """
-    spark = df.sparkSession
-    if path is None or not _few_splits(spark, path):
-        return df
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, key) if key else df.repartition(parts)
-
-
-# Tables keyed by id; a scan that cannot use all cores is spread by it.
-SPREAD_KEYS = {"wine": "id", "wine_updates": "id"}
-
-
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one catalogue table from a folder of Parquet tables and check its schema.
-
-    Catalogue tables whose scan cannot use all cores are spread by id
-    (:func:`spread`).
-    """
+    """Read one catalogue table from a folder of Parquet tables and check its schema."""
     df = spark.read.parquet(table_path(root, name))
     schema = SCHEMAS.get(name)
     if schema is not None:
         check_schema(df, schema, name)
-    key = SPREAD_KEYS.get(name)
-    return spread(df, key, table_path(root, name)) if key else df
+    return df
 
 
 def load_wine(spark: SparkSession, root: str) -> DataFrame:

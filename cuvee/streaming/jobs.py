@@ -129,8 +129,9 @@ def to_table_per_batch(df: DataFrame, table_dir: str, checkpoint_dir: str, outpu
 
 
 def quarantine_stream(updates: DataFrame) -> DataFrame:
+    """Invalid changes with the reason, once each however often they are delivered."""
     bad = updates.withColumn("reason", up.invalid_reason()).where(F.col("reason").isNotNull())
-    return bad.select("change_id", "reason", "id", "op", "changed_at")
+    return bad.select("change_id", "reason", "id", "op", "changed_at").dropDuplicates(["change_id"])
 
 
 def merged_from_winners(wine: DataFrame, winners: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ def merged_from_winners(wine: DataFrame, winners: DataFrame) -> DataFrame:
 
 # ---- label rebuild: per-name counts as state -------------------------------------
 
-REBUILD_OUT = "id long, source string, after string, rev int"
+REBUILD_OUT = "id long, source string, after string, rev int, name string"
 
 
 def rows_stream(rows: DataFrame) -> DataFrame:
@@ -155,6 +156,7 @@ def rows_stream(rows: DataFrame) -> DataFrame:
         F.when(blank, F.lit(tx.SOURCE_BLANK)).otherwise(F.lit(tx.SOURCE_DUP)).alias("source"),
         tx.compose("winery_name", "name").alias("after"),
         F.lit(0).alias("rev"),
+        F.lit(None).cast("string").alias("name"),
     )
 
 
@@ -188,11 +190,19 @@ def name_revisions(states: DataFrame) -> DataFrame:
         F.when(unique, F.lit(tx.SOURCE_WS_NAME)).otherwise(F.lit(tx.SOURCE_DUP)).alias("source"),
         F.when(unique, F.col("first.unique_label")).otherwise(F.col("first.compose_label")).alias("after"),
         F.when(unique, F.lit(1)).otherwise(F.lit(2)).alias("rev"),
+        F.col("ws_name").alias("name"),
     )
 
 
 def current_labels(revisions: DataFrame, start_id: int = 0) -> DataFrame:
-    """The latest revision per id with id > ``start_id``."""
+    """The latest revision per id with id > ``start_id``.
+
+    A label is given up as soon as any revision says that its name is repeated,
+    whichever row that revision is about: clocks may disagree on which row of
+    a name came first.
+    """
+    repeated = revisions.where("rev = 2").select(F.col("name").alias("__repeated")).distinct()
+    revisions = revisions.join(repeated, (F.col("rev") == 1) & (F.col("name") == F.col("__repeated")), "left_anti")
     latest = revisions.groupBy("id").agg(F.max_by(F.struct("source", "after"), "rev").alias("r"))
     return latest.where(F.col("id") > start_id).select("id", F.col("r.source").alias("source"), F.col("r.after").alias("after"))
 

@@ -120,19 +120,28 @@ def test_collation_rebuild_equals_case_and_accent_blind_brute_force(spark, folde
         assert got[r["id"]] == want, w
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_vocabulary_join_path_equals_inlined_path_on_tables(spark, folder):
-    from cuvee.functions import tags as tg
-    from cuvee.operators import tags as ot
-    from cuvee.sources.catalog import load
-
-    root = sf_dir(folder)
-    wine = load_wine(spark, root)
-    syn, exc = load(spark, root, "pairing_synonyms"), load(spark, root, "pairing_exclusions")
-    vocab = tg.load_vocabulary(syn, exc)
-    inlined = wine.select("id", tg.merge_tags("vv_parings", "ws_paring", vocab).alias("tags"))
-    joined = ot.merge_by_join(wine, syn, exc)
-    assert spark_rows(joined) == spark_rows(inlined)
+def test_a_name_held_by_a_third_of_the_rows_is_split(spark):
+    from cuvee.operators import duplicates as dp
+
+    rows = spark.range(0, 60000, 1, 8).selectExpr("id", "if(id % 3 = 0, 'hot', concat('n', id div 2)) ws_name", "repeat(uuid(), 3) pad")
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        flagged = dp.flag_duplicates(rows, dp.duplicate_values(rows))
+        assert flagged.where("ws_name = 'hot' and ws_name_dup").count() == 20000
+        flagged.collect()
+        assert "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_row_local_jobs_do_not_shuffle_a_many_file_table(spark, tmp_path):

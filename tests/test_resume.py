@@ -45,6 +45,25 @@ def test_restart_continues_after_last_committed_batch(spark):
     assert len({r[0] for r in together}) == len(together)
 
 
+def test_batch_stopped_before_its_marker_is_not_read_twice(spark, monkeypatch):
+    wine = load_wine(spark, sf_dir("sf0.01"))
+    out = tempfile.mkdtemp(prefix="cuvee-resume-")
+    record, seen = rs.ProgressLog.record, []
+
+    def stopping_record(self, last_id, folder=""):
+        seen.append(last_id)
+        if len(seen) == 2:
+            raise Stop("stopped after the write, before the marker")
+        record(self, last_id, folder)
+
+    monkeypatch.setattr(rs.ProgressLog, "record", stopping_record)
+    with pytest.raises(Stop):
+        rs.run_batched(spark, wine, lb.fill_labels, out, batches=4)
+    rs.run_batched(spark, wine, lb.fill_labels, out, batches=4)
+    assert len(_folders(spark, out)) > len(rs.ProgressLog(spark, out).committed_folders())
+    assert spark_rows(rs.committed_changes(spark, out, LABEL_CHANGE_SCHEMA)) == spark_rows(lb.fill_labels(wine))
+
+
 def _folders(spark, out):
     from cuvee.sources import snapshots as snap
 

@@ -98,6 +98,15 @@ def test_feed_stream_matches_batch_merge_after_restart(spark):
     assert got[3]["name"] == "tie, larger change id"
     assert got[2]["deleted_at"] is not None
     quarantined = spark.read.parquet(f"{base}/job/quarantine")
-    assert sorted(r["change_id"] for r in quarantined.select("change_id").distinct().collect()) == [3, 4]
+    assert sorted(r["change_id"] for r in quarantined.select("change_id").collect()) == [3, 4]
     winners = spark.read.parquet(f"{base}/job/winners")
     assert winners.where(F.col("change_id") == 5).count() == 0
+
+
+def test_unique_label_is_given_up_when_the_name_repeats_on_another_row(spark):
+    # Row 10 came first, but a clock that ran behind made row 11 the name's first row.
+    revisions = spark.createDataFrame(
+        [(10, "dup", "A Echo", 0, None), (10, "ws_name", "Echo", 1, "Echo"), (11, "dup", "B Echo", 0, None), (11, "dup", "B Echo", 2, "Echo")],
+        jobs.REBUILD_OUT,
+    )
+    assert {(r["id"], r["after"]) for r in jobs.current_labels(revisions).collect()} == {(10, "A Echo"), (11, "B Echo")}
