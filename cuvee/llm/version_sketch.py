@@ -20,7 +20,7 @@ from cuvee.llm.tables import text_or_empty
 
 # Cells of the stored fingerprint; a multiple of 3.
 CELLS = 24
-# Larger sketches for a comparison: each has four times the cells of the last.
+# Sketches tried for a comparison, each larger than the last.
 ATTEMPTS = 10
 PEEL_ROUNDS = 16
 _POSITION_BITS = 21
@@ -53,24 +53,30 @@ def _cell(n: Column, key: Column, check: Column) -> Column:
     return F.struct(n.cast("int").alias("n"), key.cast("bigint").alias("key"), check.cast("bigint").alias("check"))
 
 
-def _hits(key: Column, i: Column, third: Column) -> Column:
-    """Whether ``key`` belongs to cell ``i``: it has one cell in each third of the sketch."""
-    part = F.floor(i / third).cast("int")
-    bits = F.call_function("shiftrightunsigned", key, part * _POSITION_BITS).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    return bits % third == i - part * third
+def _third(cells: Column) -> Column:
+    return (cells / 3).cast("int")
+
+
+def _placed(key: Column, third: Column, n: Column) -> Column:
+    """A digest with its checksum and its three cells, one in each third of the sketch."""
+    mask = F.lit((1 << _POSITION_BITS) - 1)
+    at = [F.shiftrightunsigned(key, _POSITION_BITS * t).bitwiseAND(mask) % third + third * t for t in range(3)]
+    cells = [position.cast("int").alias(f"at{t}") for t, position in enumerate(at)]
+    return F.struct(n.alias("n"), key.alias("key"), F.xxhash64(key).alias("check"), *cells)
 
 
 def _sketch(digests: Column, cells: Column) -> Column:
-    third = (cells / 3).cast("int")
+    third = _third(cells)
 
-    def fill(i: Column) -> Column:
-        def add(cell: Column, key: Column) -> Column:
-            more = _cell(cell["n"] + 1, cell["key"].bitwiseXOR(key), cell["check"].bitwiseXOR(F.xxhash64(key)))
-            return F.when(_hits(key, i, third), more).otherwise(cell)
+    def fill(placed: Column, t: int) -> Column:
+        def add(cell: Column, x: Column) -> Column:
+            return _cell(cell["n"] + 1, cell["key"].bitwiseXOR(x["key"]), cell["check"].bitwiseXOR(x["check"]))
 
-        return F.aggregate(digests, _cell(F.lit(0), F.lit(0), F.lit(0)), add)
+        empty = _cell(F.lit(0), F.lit(0), F.lit(0))
+        own = F.sequence(third * t, third * (t + 1) - 1)
+        return F.transform(own, lambda i: F.aggregate(F.filter(placed, lambda x: x[f"at{t}"] == i), empty, add))
 
-    return F.transform(F.sequence(F.lit(0), cells - 1), fill)
+    return _let(F.transform(digests, lambda x: _placed(x, third, F.lit(1))), lambda p: F.concat(*[fill(p, t) for t in range(3)]))
 
 
 def fingerprint(digests: Column) -> Column:
@@ -83,20 +89,18 @@ def fingerprint(digests: Column) -> Column:
 
 def _peel(cells: Column) -> Column:
     """How many digests the difference ``cells`` holds; null if they can't all be recovered."""
-    third = (F.size(cells) / 3).cast("int")
 
     def step(state: Column, _: Column) -> Column:
-        single = F.array_distinct(
-            F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"])))
-        )
+        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"])))
+        third = _third(F.size(state["cells"]))
+        single = F.array_distinct(F.transform(pure, lambda c: _placed(c["key"], third, c["n"])))
 
         def remove(found: Column) -> Column:
-            def without(cell: Column, i: Column) -> Column:
-                def take(c: Column, f: Column) -> Column:
-                    less = _cell(c["n"] - f["n"], c["key"].bitwiseXOR(f["key"]), c["check"].bitwiseXOR(f["check"]))
-                    return F.when(_hits(f["key"], i, third), less).otherwise(c)
+            def take(cell: Column, x: Column) -> Column:
+                return _cell(cell["n"] - x["n"], cell["key"].bitwiseXOR(x["key"]), cell["check"].bitwiseXOR(x["check"]))
 
-                return F.aggregate(found, cell, take)
+            def without(cell: Column, i: Column) -> Column:
+                return F.aggregate(F.filter(found, lambda x: (x["at0"] == i) | (x["at1"] == i) | (x["at2"] == i)), cell, take)
 
             left = F.struct(F.transform(state["cells"], without).alias("cells"), (state["found"] + F.size(found)).alias("found"))
             return F.when(F.size(found) == 0, state).otherwise(left)
@@ -114,7 +118,9 @@ def differing_digests(a: Column, b: Column) -> Column:
     """How many paragraph digests only one of two texts has, by subtracting and peeling their sketches."""
 
     def attempt(done: Column, k: Column) -> Column:
-        cells = (F.lit(CELLS) * F.pow(F.lit(4), k)).cast("int")
+        # Texts differ in no more digests than they have, so the second sketch is large enough but for bad luck.
+        most = 3 * F.ceil((F.size(a) + F.size(b)) * F.pow(F.lit(2), k - 1) * 2 / 3) + 3
+        cells = F.when(k == 0, CELLS).otherwise(most).cast("int")
         less = lambda x, y: _cell(x["n"] - y["n"], x["key"].bitwiseXOR(y["key"]), x["check"].bitwiseXOR(y["check"]))
         found = _let(cells, lambda m: _let(F.zip_with(_sketch(a, m), _sketch(b, m), less), _peel))
         return F.when(done.isNotNull(), done).otherwise(found)
