@@ -79,7 +79,7 @@ class Memo(dict):
 class BpeCodec:
     """Encoder and decoder of one byte-level vocabulary in the ``tokenizers`` JSON format."""
 
-    def __init__(self, model: str, memo: int = 1_500_000) -> None:
+    def __init__(self, model: str, memo: int = 1_000_000) -> None:
         spec = json.loads(model)
         alphabet = byte_alphabet()
         spelled = lambda token: bytes(alphabet[c] for c in token)
