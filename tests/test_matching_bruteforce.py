@@ -32,24 +32,6 @@ def py_fold(s):
     return "".join(ch for ch in unicodedata.normalize("NFD", low) if unicodedata.category(ch) != "Mn")
 
 
-def py_compose(w, n):
-    w, n = py_norm(w), py_norm(n)
-    wb, nb = not w, not n
-    if wb and nb:
-        return None
-    if wb:
-        return n
-    if nb:
-        return w
-    if w.lower() in n.lower():
-        return n
-    return f"{w} {n}"
-
-
-def py_preferred(p, w, n):
-    return py_norm(p) if not py_blank(p) else py_compose(w, n)
-
-
 def py_url(u):
     if u is None:
         return None
@@ -148,10 +130,12 @@ def test_clusters_equal_union_find(spark, table):
 
 def test_near_duplicates_equal_all_pairs(spark, table):
     root, rows = table
+    # Labels have tests of their own, with expected values written out.
+    labels = {r["id"]: r["label"] for r in cmd.preferred_label(spark, root).collect()}
     by_producer = defaultdict(list)
     for r in rows:
         g = py_fold(r["winery_name"])
-        f = py_fold(py_preferred(r["ws_name"], r["winery_name"], r["name"]))
+        f = py_fold(labels[r["id"]])
         if not py_blank(g) and f is not None:
             by_producer[g].append((r["id"], f))
     want = {}
