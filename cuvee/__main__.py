@@ -3,10 +3,12 @@
     python -m cuvee JOB --root FOLDER --mode {test,run} [options]
 
 Jobs: ``fill-labels``, ``rebuild-labels``, ``repair-groups``, ``fill-tags``,
-``enrich``, ``merge-updates``. In ``test`` mode the change set is shown
+``undo-labels``, ``enrich``, ``merge-updates``. In ``test`` mode the change set is shown
 (``--limit`` rows, 1 by default) and nothing is written. In ``run`` mode the
 change set (limited when ``--limit`` is given) is applied to the catalogue and
 published as a new snapshot below ``--out``; a one-row run report is printed.
+``enrich`` with ``--progress FOLDER`` commits its work in batches there, and
+started again with the same folder continues after the last one.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from cuvee.operators import changes as ch
+from cuvee.operators.duplicates import duplicate_groups, duplicate_values
+from cuvee.plans import history as hs
 from cuvee.plans import labels as lb
 from cuvee.plans import publish as pb
 from cuvee.plans import tags as tp
@@ -29,6 +33,7 @@ CHANGE_JOBS = {
     "rebuild-labels": "text_search",
     "repair-groups": "text_search",
     "fill-tags": "pairing",
+    "undo-labels": "text_search",
 }
 
 
@@ -38,6 +43,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--root", required=True, help="folder holding the catalogue tables as <name>.parquet")
     p.add_argument("--mode", choices=["test", "run"], required=True, help="test: dry run; run: apply and publish")
     p.add_argument("--out", help="snapshot root for run mode (default: below spark.checkpoint.dir)")
+    p.add_argument("--progress", help="enrich: folder for committed batches, to continue a stopped run")
     p.add_argument("--limit", type=int, help="first N changed rows by id (test mode default 1)")
     p.add_argument("--start-id", type=int, default=0, help="exclusive lower id bound")
     p.add_argument("--end-id", type=int, help="inclusive upper id bound")
@@ -52,6 +58,9 @@ def change_set(spark: SparkSession, args: argparse.Namespace, limit: int | None)
         return ch.first_n(lb.fill_labels(wine, args.start_id, args.end_id), limit)
     if args.job == "rebuild-labels":
         return lb.rebuild_labels(wine, args.start_id, args.end_id, limit=limit)
+    if args.job == "undo-labels":
+        undone = hs.undo_last_run(wine, load(spark, args.root, "label_runs"), load(spark, args.root, "label_snapshots"))
+        return ch.first_n(ch.key_range(undone, args.start_id, args.end_id), limit)
     if args.job == "repair-groups":
         return lb.repair_duplicate_groups(wine, args.start_id, args.end_id, args.min_count, args.max_count, limit)
     syn, exc = load(spark, args.root, "pairing_synonyms"), load(spark, args.root, "pairing_exclusions")
@@ -78,10 +87,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     if args.job in CHANGE_JOBS:
         changes = change_set(spark, args, args.limit)
         path, observed = pb.apply_and_publish(wine, changes, CHANGE_JOBS[args.job], out)
-        report = {"snapshot": path, "rows": observed.get("rows"), "updated": observed.get("written")}
+        report = {"snapshot": path, "rows": observed.get("rows"), "updated": observed.get("written"), "last_id": observed.get("last_id")}
+        report["scanned"] = ch.key_range(wine, args.start_id, args.end_id).count()
+        if args.job == "repair-groups":
+            report["groups"] = duplicate_groups(wine, min_count=args.min_count, max_count=args.max_count).count()
+        if args.job == "rebuild-labels":
+            report["dup_names"] = duplicate_values(wine, "ws_name").count()
     elif args.job == "enrich":
         syn, exc = load(spark, args.root, "pairing_synonyms"), load(spark, args.root, "pairing_exclusions")
-        path, observed = pb.enrich_and_publish(wine, syn, exc, out)
+        if args.progress:
+            path, observed = pb.resume_enrich_and_publish(wine, syn, exc, args.progress, out)
+        else:
+            path, observed = pb.enrich_and_publish(wine, syn, exc, out)
         report = {"snapshot": path, **observed}
     else:
         path, observed = pb.merge_and_publish(wine, load(spark, args.root, "wine_updates"), out)

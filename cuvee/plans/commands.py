@@ -18,6 +18,7 @@ from cuvee.operators import changes as ch
 from cuvee.operators import duplicates as dup
 from cuvee.operators import sketches as sk
 from cuvee.operators import tags as ot
+from cuvee.plans import history as hs
 from cuvee.plans import labels as lb
 from cuvee.plans import matching as mt
 from cuvee.plans import publish as pb
@@ -427,13 +428,46 @@ def resume_fill_labels(spark: SparkSession, root: str, progress: str, batches: i
 def resume_fill_tags(spark: SparkSession, root: str, progress: str, batches: int = 8) -> DataFrame:
     """Continue a tag fill after the last id committed under ``progress``; returns this run's rows."""
     syn, exc = _vocab_tables(spark, root)
-    vocab = tg.load_vocabulary(syn, exc)
+    paths = rs.run_batched(spark, load_wine(spark, root), tp.range_fill(syn, exc), progress, batches)
+    return rs.read_batches(spark, paths, TAG_CHANGE_SCHEMA)
 
-    def job(wine, lo, hi):
-        return tp.fill_tags(ch.key_range(wine, lo, hi), syn, exc, start_id=lo, vocab=vocab)
 
-    paths = rs.run_batched(spark, load_wine(spark, root), job, progress, batches)
-    return rs.read_batches(spark, paths, TAG_CHANGE_SCHEMA)
+def resume_enrich_catalogue(spark: SparkSession, root: str, progress: str, out: str | None = None) -> DataFrame:
+    """Finish a stopped label and tag backfill and publish the catalogue with all of its values."""
+    syn, exc = _vocab_tables(spark, root)
+    path, _ = pb.resume_enrich_and_publish(load_wine(spark, root), syn, exc, progress, _out(spark, out, "resume_enrich_catalogue"))
+    return spark.read.parquet(path)
+
+
+# ---- label history -----------------------------------------------------------
+
+
+def label_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each label an entry carried across published snapshots, with the run that set it."""
+    return hs.label_history(load(spark, root, "label_runs"), load(spark, root, "label_snapshots"))
+
+
+def undo_label_run(spark: SparkSession, root: str) -> DataFrame:
+    """The labels that the latest published run replaced, for entries not relabelled since."""
+    return hs.undo_last_run(load_wine(spark, root), load(spark, root, "label_runs"), load(spark, root, "label_snapshots"))
+
+
+def relabel_after_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Every label that the change feed makes outdated, on untouched entries too."""
+    return hs.relabel_after_updates(load_wine(spark, root), load(spark, root, "wine_updates"))
+
+
+def publish_label_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The catalogue with every label rebuilt, published with a run report."""
+    path, _ = pb.rebuild_and_publish(load_wine(spark, root), _out(spark, out, "publish_label_rebuild"))
+    return spark.read.parquet(path)
+
+
+def merge_duplicate_wines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One wine per duplicate cluster; the map from old to merged ids is written to ``out/id_map``."""
+    wines, ids = mt.merge_duplicates(load_wine(spark, root), tg.load_vocabulary(*_vocab_tables(spark, root)))
+    snap.write_table(ids, f"{_out(spark, out, 'merge_duplicate_wines')}/id_map")
+    return wines
 
 
 # ---- sketches, fuzzy names, clusters and matching --------------------------

@@ -47,15 +47,16 @@ def unique_labels(
     end_id: int | None = None,
     key: str | None = None,
     collation: str | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Rows of ``(start_id, end_id]`` with ``ws_name_dup``, ``source`` and ``label``.
 
     A preferred name is used only when it is not blank and not repeated in
     the whole table; ``key='lower'`` or ``collation`` widen what counts as a
-    repeat.
+    repeat. ``limit`` keeps the first N rows by id.
     """
     names = dup.duplicate_values(wine, "ws_name", key=key, collation=collation, key_col="__name_key")
-    rows = ch.key_range(wine, start_id, end_id)
+    rows = ch.first_n(ch.key_range(wine, start_id, end_id), limit)
     flagged = dup.flag_duplicates(rows, names, "ws_name", "ws_name_dup", key=key, collation=collation, dup_key_col="__name_key")
     source = tx.unique_source("ws_name", "ws_name_dup")
     return flagged.withColumn("source", source).withColumn(
@@ -76,7 +77,7 @@ def rebuild_labels(
     ``limit`` keeps the first N rows by id (a dry-run preview); the duplicate
     names are still counted over the whole table.
     """
-    rows = unique_labels(wine, start_id, end_id, key=key, collation=collation).select(
+    rows = unique_labels(wine, start_id, end_id, key=key, collation=collation, limit=limit).select(
         "id", "source", F.col("text_search").alias("before"), F.col("label").alias("after")
     )
     return ch.first_n(rows, limit)

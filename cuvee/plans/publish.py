@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from cuvee.functions import tags as tg
 from cuvee.functions import text as tx
 from cuvee.operators import changes as ch
+from cuvee.plans import labels as lb
+from cuvee.plans import reports as rp
+from cuvee.plans import resume as rs
 from cuvee.plans import tags as tp
 from cuvee.plans import updates as up
 from cuvee.sources import snapshots as snap
@@ -36,6 +39,7 @@ def apply_and_publish(base: DataFrame, changes: DataFrame, target: str, out_root
         "max_changes": F.max("__changes"),
         "rows": F.count(F.lit(1)),
         "written": F.count_if(F.col("__changes") > 0),
+        "last_id": F.max(F.when(F.col("__changes") > 0, F.col("id"))),
     }
     return snap.write_and_publish(applied, out_root, metrics=metrics, check=_reject_repeats, drop=("__changes",))
 
@@ -54,41 +58,77 @@ def enriched(wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame, start_
     label = F.when(F.col("__label_filled"), tx.preferred("ws_name", "winery_name", "name")).otherwise(
         F.col("text_search")
     )
-    if vocab is not None:
-        # Name the merged list in its own projection so the encoder reuses it.
-        staged = wine.select(
-            "*",
-            label_sel.alias("__label_filled"),
-            tags_sel.alias("__tags_filled"),
-            F.when(tags_sel, tg.merge_tags("vv_parings", "ws_paring", vocab)).alias("__tags"),
-        )
-        cols = {
-            "text_search": label.alias("text_search"),
-            "pairing": F.when(F.col("__tags_filled"), tg.encode_tags("__tags")).otherwise(F.col("pairing")).alias("pairing"),
-        }
-        return staged.select(*[cols.get(c, F.col(c)) for c in WINE_COLUMNS], "__label_filled", "__tags_filled")
-    tag_changes = tp.fill_tags(wine, synonyms, exclusions, start_id)
-    applied = ch.apply_changes(wine, tag_changes, "pairing").withColumn("__label_filled", label_sel)
-    return applied.select(
-        *[label.alias(c) if c == "text_search" else F.col(c) for c in WINE_COLUMNS],
-        "__label_filled",
-        (F.col("__changes") > 0).alias("__tags_filled"),
+    # Name the merged list in its own projection so the encoder reuses it.
+    staged = wine.select(
+        "*",
+        label_sel.alias("__label_filled"),
+        tags_sel.alias("__tags_filled"),
+        F.when(tags_sel, tg.merge_tags("vv_parings", "ws_paring", vocab)).alias("__tags"),
     )
+    cols = {
+        "text_search": label.alias("text_search"),
+        "pairing": F.when(F.col("__tags_filled"), tg.encode_tags("__tags")).otherwise(F.col("pairing")).alias("pairing"),
+    }
+    return staged.select(*[cols.get(c, F.col(c)) for c in WINE_COLUMNS], "__label_filled", "__tags_filled")
 
 
 def enrich_and_publish(wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame, out_root: str) -> tuple[str, dict]:
-    """Backfill labels and tags and publish; reports rows selected and written per column."""
+    """Backfill labels and tags and publish; reports rows selected and written per column.
+
+    NULL results are written too; they are also counted on their own.
+    """
     df = enriched(wine, synonyms, exclusions)
     metrics = {
         "rows": F.count(F.lit(1)),
         "labels_selected": F.count_if(F.col("__label_filled")),
-        "labels_written": F.count_if(F.col("__label_filled") & F.col("text_search").isNotNull()),
+        "labels_written": F.count_if(F.col("__label_filled")),
+        "labels_null": F.count_if(F.col("__label_filled") & F.col("text_search").isNull()),
         "tags_selected": F.count_if(F.col("__tags_filled")),
-        "tags_written": F.count_if(F.col("__tags_filled") & F.col("pairing").isNotNull()),
+        "tags_written": F.count_if(F.col("__tags_filled")),
+        "tags_null": F.count_if(F.col("__tags_filled") & F.col("pairing").isNull()),
     }
     return snap.write_and_publish(df, out_root, metrics=metrics, drop=("__label_filled", "__tags_filled"))
 
 
+def resume_enrich_and_publish(
+    wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame, progress: str, out_root: str, batches: int = 8
+) -> tuple[str, dict]:
+    """Finish both fills from the batches committed below ``progress``, apply all of them, and publish.
+
+    The report covers every part of the run, also those before a stop.
+    """
+    spark = wine.sparkSession
+    fills = {
+        "text_search": ("labels", lb.fill_labels, "id bigint, after string"),
+        "pairing": ("tags", tp.range_fill(synonyms, exclusions), "id bigint, tags array<string>, after string"),
+    }
+    table, metrics, marks = wine, {"rows": F.count(F.lit(1))}, []
+    for target, (name, job, schema) in fills.items():
+        rs.run_batched(spark, wine, job, f"{progress}/{name}", batches)
+        changes = rs.committed_changes(spark, f"{progress}/{name}", schema)
+        marks.append(f"__{name}")
+        table = ch.apply_changes(table, changes, target).withColumnRenamed("__changes", marks[-1])
+        filled = F.count_if(F.col(marks[-1]) > 0)
+        metrics |= {f"{name}_selected": filled, f"{name}_written": filled}
+    metrics["max_changes"] = F.max(F.greatest(*marks))
+    return snap.write_and_publish(table, out_root, metrics=metrics, check=_reject_repeats, drop=tuple(marks))
+
+
+def rebuild_and_publish(wine: DataFrame, out_root: str) -> tuple[str, dict]:
+    """Write every rebuilt label into the catalogue and publish it with a run report.
+
+    The report is taken from the written snapshot, before it is published, and
+    kept below ``out_root/_reports``.
+    """
+    label = F.when(ch.key_range_condition(lb.DEFAULT_START_ID), F.col("label")).otherwise(F.col("text_search"))
+    rebuilt = lb.unique_labels(wine).select(*[label.alias(c) if c == "text_search" else F.col(c) for c in WINE_COLUMNS])
+    path, _ = snap.write_snapshot(rebuilt, out_root)
+    summary = rp.summarize_rebuild(wine.sparkSession.read.parquet(path))
+    report = snap.write_table(summary.select("scanned", "matched", "updated", "last_id", "dup_names"), f"{out_root}/_reports/{snap.new_version()}")
+    snap.publish(wine.sparkSession, out_root, path)
+    return path, wine.sparkSession.read.parquet(report).first().asDict()
+
+
 def merge_and_publish(wine: DataFrame, updates: DataFrame, out_root: str) -> tuple[str, dict]:
     """Quarantine invalid feed rows, merge the rest, publish the new catalogue."""
     snap.write_table(up.quarantine(updates), f"{out_root}/_quarantine/{snap.new_version()}")

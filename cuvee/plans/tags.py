@@ -7,6 +7,8 @@ that count tags aggregate exploded tags with partial aggregation first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,12 @@ def fill_tags(
     return m.select("id", "tags", tg.encode_tags("tags").alias("after"))
 
 
+def range_fill(synonyms: DataFrame, exclusions: DataFrame) -> Callable[[DataFrame, int | None, int | None], DataFrame]:
+    """:func:`fill_tags` as a job over ``(wine, start_id, end_id)`` that loads the vocabulary once."""
+    vocab = tg.load_vocabulary(synonyms, exclusions)
+    return lambda wine, lo, hi: fill_tags(ch.key_range(wine, lo, hi), synonyms, exclusions, start_id=lo, vocab=vocab)
+
+
 def encoded(wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame) -> DataFrame:
     """``(id, pairing_json)`` for every row."""
     return merged(wine, synonyms, exclusions).select("id", tg.encode_tags("tags").alias("pairing_json"))
@@ -55,10 +63,9 @@ def preview_fill(
     wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame, n: int = 3, start_id: int | None = DEFAULT_START_ID
 ) -> DataFrame:
     """The first ``n`` rows by id of a tag fill with their inputs, as the run log shows them."""
-    rows = ch.unfilled(ch.key_range(wine, start_id, None), "pairing")
+    rows = ch.first_n(ch.unfilled(ch.key_range(wine, start_id, None), "pairing"), n)
     m = merged(rows, synonyms, exclusions, keep=("vv_parings", "ws_paring"))
-    shown = m.select("id", "vv_parings", "ws_paring", "tags", tg.encode_tags("tags").alias("after"))
-    return ch.first_n(shown, n)
+    return m.select("id", "vv_parings", "ws_paring", "tags", tg.encode_tags("tags").alias("after"))
 
 
 def unfillable_tags(

@@ -57,12 +57,29 @@ MATCH_LABELS_SCHEMA = T.StructType(
     ]
 )
 
+LABEL_RUNS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("published_at", T.TimestampType()),
+    ]
+)
+
+LABEL_SNAPSHOTS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("text_search", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "wine": WINE_SCHEMA,
     "wine_updates": UPDATES_SCHEMA,
     "pairing_synonyms": SYNONYMS_SCHEMA,
     "pairing_exclusions": EXCLUSIONS_SCHEMA,
     "wine_match_labels": MATCH_LABELS_SCHEMA,
+    "label_runs": LABEL_RUNS_SCHEMA,
+    "label_snapshots": LABEL_SNAPSHOTS_SCHEMA,
 }
 
 
