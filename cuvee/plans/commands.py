@@ -28,7 +28,7 @@ from cuvee.plans import tags as tp
 from cuvee.plans import updates as up
 from cuvee.session import run_dir
 from cuvee.sources import snapshots as snap
-from cuvee.sources.catalog import load, load_wine
+from cuvee.sources.catalog import check_unique_key, load, load_wine
 
 # Worker key range used by the range variants: (1000, 50000].
 RANGE_START_ID = 1000
@@ -142,8 +142,10 @@ def duplicate_group_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_labels(spark: SparkSession, root: str, start_id: int = 0, end_id: int | None = None) -> DataFrame:
-    """Labels for every unfilled row with id > 0."""
-    return lb.fill_labels(load_wine(spark, root), start_id, end_id)
+    """Labels for every unfilled row with id > 0; fails if an id is NULL or repeated."""
+    wine = load_wine(spark, root)
+    check_unique_key(wine, "id", "wine")
+    return lb.fill_labels(wine, start_id, end_id)
 
 
 def fill_labels_id_range(

@@ -50,13 +50,15 @@ def land_snapshot(
     out_root: str,
     properties: dict | None = None,
 ) -> str:
-    """Copy the database table to a published Parquet snapshot; fail and publish nothing on bad input."""
+    """Copy the database table to a published Parquet snapshot; fail and publish nothing on bad input.
+
+    The ids are checked in the written copy, since the live table may have changed since it was read.
+    """
     df = read_ranges(spark, url, table, bounds, properties)
     check_schema(df, WINE_SCHEMA, table)
-    df = df.select(*[f.name for f in WINE_SCHEMA.fields])
-    check_unique_key(df, "id", table)
-    path, _ = snap.write_and_publish(df, out_root)
-    return path
+    path, _ = snap.write_snapshot(df.select(*[f.name for f in WINE_SCHEMA.fields]), out_root)
+    check_unique_key(spark.read.parquet(path), "id", table)
+    return snap.publish(spark, out_root, path)
 
 
 def update_statement(table: str, staging: str, target: str, key: str = "id") -> str:

@@ -8,8 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cuvee.plans import commands
 from cuvee.session import run_dir, shared_dir
+from cuvee.sources import jdbc
 from cuvee.sources import snapshots as snap
+from cuvee.sources.catalog import WINE_SCHEMA, KeyCheckError
 
 
 def test_newest_published_version_is_current(spark):
@@ -50,6 +53,29 @@ def test_publish_refuses_an_incomplete_folder(spark):
         snap.publish(spark, root, f"{root}/v-incomplete")
 
 
+def test_landed_copy_is_checked_before_it_is_published(spark, monkeypatch):
+    # Made-up rows stand in for the database read.
+    root = tempfile.mkdtemp(prefix="cuvee-land-")
+    row = [None] * (len(WINE_SCHEMA) - 1)
+    for ids, published in (([1, 2, 2], False), ([1, None], False), ([1, 2], True)):
+        monkeypatch.setattr(jdbc, "read_ranges", lambda *a: spark.createDataFrame([(i, *row) for i in ids], WINE_SCHEMA))
+        if published:
+            assert jdbc.land_snapshot(spark, "url", "wine", [], root) == snap.current_version(spark, root)
+            assert snap.read_published(spark, root).count() == len(ids)
+        else:
+            with pytest.raises(KeyCheckError):
+                jdbc.land_snapshot(spark, "url", "wine", [], root)
+            assert snap.current_version(spark, root) is None
+
+
+def test_label_fill_refuses_repeated_ids(spark):
+    root = tempfile.mkdtemp(prefix="cuvee-ids-")
+    row = [None] * (len(WINE_SCHEMA) - 1)
+    spark.createDataFrame([(1, *row), (1, *row)], WINE_SCHEMA).write.parquet(f"{root}/wine.parquet")
+    with pytest.raises(KeyCheckError):
+        commands.fill_labels(spark, root)
+
+
 def test_scratch_folders_live_under_the_checkpoint_setting(spark):
     base = shared_dir(spark)
     assert base == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from helpers import spark_rows
 from cuvee.plans import labels as lb
+from cuvee.plans import publish as pb
 from cuvee.plans import updates as up
 from cuvee.sources.catalog import UPDATES_SCHEMA, WINE_SCHEMA
 from cuvee.streaming import jobs
@@ -56,6 +57,11 @@ def test_label_streams_survive_a_restart(spark):
     assert fill2.count() == fill2.select("id").distinct().count()
     assert spark_rows(fill2) == spark_rows(lb.fill_labels(whole))
     assert len(fill1) < fill2.count()
+    # The sink's rows are a change set, so they go into the catalogue like those of a batch fill.
+    path, report = pb.apply_and_publish(whole, fill2, "text_search", f"{base}/catalogue")
+    labels = {r["id"]: r["text_search"] for r in spark.read.parquet(path).collect()}
+    assert labels == {0: None, 1: "Solo", 2: "Twin", 3: "Cima Rose", 4: "kept", 5: "Twin", 6: "Late", 7: None, 8: "Echo", 10: "Echo"}
+    assert report["written"] == fill2.count()
     want = lb.rebuild_labels(whole).select("id", "source", "after")
     assert spark_rows(rebuild2) == spark_rows(want)
     assert {r["id"]: r["after"] for r in rebuild2.collect()}[10] == "Gale Pet"
