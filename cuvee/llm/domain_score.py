@@ -1,15 +1,31 @@
 """Score documents by how much more a target domain would expect them than the corpus at large.
 
 Two word-pair models are counted over all documents: one over the target
-documents, one over everything. They share one vocabulary, one smoothing and
-one set of pairs, so the difference of their losses on a word reflects the
-domains alone. A document's score is its mean difference per word; the lower,
-the closer to the target.
+documents, one over everything. They share one vocabulary and one smoothing, so
+the difference of their losses on a word reflects the domains alone. A
+document's score is its mean difference per word; the lower, the closer to the
+target.
+
+Every word and pair counts, however rare. A document's own words are left out
+of the counts that it is scored with, or else rare words would only tell
+whether the document itself is in the target.
+
+The counts can outgrow any machine, so they are never in one place:
+
+1. Documents are packed into batches, as word numbers with a list of word keys.
+2. Each batch asks for the counts of its distinct words and pairs, with its own
+   counts of them. The keys are cut into ranges, and each range is summed up on
+   its own. A word that is everywhere is asked for once per batch.
+3. Each batch meets its answers, and its documents are scored.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -19,93 +35,164 @@ from pyspark.sql import functions as F
 from cuvee.llm.tables import read, text_or_empty
 from cuvee.session import staged
 
-# Words and word pairs with a smaller share of all words are left to the backed-off
-# estimates. A table can hold at most 1 / share entries, whatever the corpus.
-WORD_SHARE = 1e-5
-PAIR_SHARE = 1e-6
 # Weight of the pair estimate against that of the word alone.
 PAIR_WEIGHT = 0.7
-
-
-class MatchedModels:
-    """The two models as arrays: one entry per word, and one per known pair in the order of its code."""
-
-    def __init__(self, words: pd.DataFrame, others: tuple[int, int], pairs: pd.DataFrame) -> None:
-        """``words``: word, target, total. ``others``: both counts of unknown words. ``pairs``: code, target, total."""
-        self.ids = {w: i for i, w in enumerate(words["word"], 1)}
-        self.size = len(self.ids) + 1
-        pairs = pairs.sort_values("code")
-        self.codes = pairs["code"].to_numpy(np.int64)
-        first, second = np.divmod(self.codes, self.size)
-        self.word_loss, self.pair_loss = [], []
-        for column, unknown in zip(("target", "total"), others):
-            counts = np.concatenate([[unknown], words[column]]).astype(float)
-            alone = (counts + 1) / (counts.sum() + self.size)
-            after = pairs[column].to_numpy(float) / np.maximum(counts[first], 1)
-            self.word_loss.append(-np.log((1 - PAIR_WEIGHT) * alone))
-            self.pair_loss.append(-np.log(PAIR_WEIGHT * np.minimum(after, 1) + (1 - PAIR_WEIGHT) * alone[second]))
-
-    def losses(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The target's and the corpus model's loss on each pair's second word."""
-        at = np.minimum(np.searchsorted(self.codes, codes), max(len(self.codes) - 1, 0))
-        known = self.codes[at] == codes if len(self.codes) else np.zeros(len(codes), bool)
-        target, total = (w[codes % self.size] for w in self.word_loss)
-        target[known], total[known] = (p[at[known]] for p in self.pair_loss)
-        return target, total
-
-
-def _pair_codes(text: str, ids: dict[str, int], size: int) -> np.ndarray:
-    """One code per word: the word before it, or unknown at the start, and the word itself."""
-    words = text.lower().split()
-    found = np.fromiter((ids.get(w, 0) for w in words), np.int64, len(words))
-    return np.concatenate([[0], found[:-1]]).astype(np.int64) * size + found if len(words) else found
-
-
-def domain_scores(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+# Running words of a batch.
+BATCH_WORDS = 1 << 19
+# Key ranges at least, and running words per range from which on there are more.
+RANGES = 1 << 11
+RANGE_WORDS = 1 << 22
+
+# The word before the first one. Keys of words are even, those of pairs odd.
+START = np.uint64(0)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+class WordKeys(dict):
+    """The key of each word, computed when first asked for; starts anew when full."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= 250_000:
+            self.clear()
+        key = self[word] = int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little") & ~1
+        return key
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on: the upper ones compress to nothing."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
+def _packed(docs: list[tuple[str, int]], found: list[np.ndarray]) -> pd.DataFrame:
+    """One batch as a row; frequent words get small numbers."""
+    lengths = np.array([len(f) for f in found], np.int64)
+    wanted = np.array([mark for _, mark in docs], np.int64)
+    words, at, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+    return pd.DataFrame({
+        "ids": [[doc for doc, _ in docs]], "lengths": [lengths.tobytes()], "wanted": [wanted.tobytes()],
+        "words": [words[order].tobytes()], "text": [zlib.compress(_planes(rank[at]), 1)],
+        "total": [int(lengths.sum())], "target": [int(lengths @ wanted)],
+    })
+
+
+def _unpacked(lengths: bytes, wanted: bytes, words: bytes, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(lengths, wanted, keys)``: the keys of all pairs, then those of all words, then a start for each text that has words."""
+    lengths, wanted = np.frombuffer(lengths, np.int64), np.frombuffer(wanted, np.int64)
+    second = np.frombuffer(words, np.uint64)[_numbers(zlib.decompress(text), np.uint32)]
+    first, begins = np.roll(second, 1), (np.cumsum(lengths) - lengths)[lengths > 0]
+    first[begins] = START
+    return lengths, wanted, np.concatenate([(first * _FACTOR + second) | np.uint64(1), second, np.full(len(begins), START)])
+
+
+def _losses(lengths: np.ndarray, wanted: np.ndarray, keys: np.ndarray, counts: list[np.ndarray], sums: list[int], size: int) -> list[np.ndarray]:
+    """Per text that has words, the mean loss of each model; ``counts`` are in the order of the distinct keys."""
+    filled = lengths > 0
+    lengths, wanted, n = lengths[filled], wanted[filled], int(lengths.sum())
+    begins, texts = np.cumsum(lengths) - lengths, np.arange(len(lengths))
+    text = np.repeat(texts, lengths)
+    distinct, at = np.unique(keys, return_inverse=True)
+    _, place, repeats = np.unique(np.concatenate([text, text, texts]) * len(distinct) + at, return_inverse=True, return_counts=True)
+    own, before = repeats[place], n + np.arange(n) - 1
+    before[begins] = 2 * n + texts
+    means = []
+    for count, total, part in zip(counts, sums, (wanted, np.ones_like(wanted))):
+        others = count[at] - own * np.concatenate([part[text], part[text], part])
+        alone = (others[n : 2 * n] + 1) / ((total - lengths * part)[text] + size)
+        after = others[:n] / np.maximum(others[before], 1)
+        means.append(np.add.reduceat(-np.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone), begins) / lengths if n else np.zeros(0))
+    return means
+
+
+def domain_scores(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text: str = "text", batch_words: int = BATCH_WORDS) -> DataFrame:
     """``(key, n_words, target_loss, corpus_loss, score)`` for every row of ``docs``.
 
     ``targets`` holds the ``key`` of each document of the target domain. Losses
     are means per word; a null or blank text has 0 words and null losses.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("doc_id"), text_or_empty(text).alias("text"))
     chosen = staged(targets.select(F.col(key).alias("doc_id")).distinct().withColumn("wanted", F.lit(1)), "targets")
     marks = staged(texts.select("doc_id").distinct().join(chosen, "doc_id"), "target-documents")
-    marked = texts.join(marks, "doc_id", "left").select("text", F.coalesce("wanted", F.lit(0)).alias("wanted"))
-
-    words = marked.select("wanted", F.explode(F.split(F.trim(F.regexp_replace(F.lower("text"), r"\s+", " ")), " ")).alias("word"))
-    words = words.where("word <> ''").groupBy("word").agg(F.sum("wanted").alias("target"), F.count(F.lit(1)).alias("total"))
-    words = staged(words, "word-counts")
-    sums = words.agg(F.sum("target"), F.sum("total")).first()
-    target, total = int(sums[0] or 0), int(sums[1] or 0)
-    known = words.where(F.col("total") >= WORD_SHARE * total).orderBy("word").toPandas()
-    ids, size = {w: i for i, w in enumerate(known["word"], 1)}, len(known) + 1
-    shared_ids = spark.sparkContext.broadcast(ids)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes = [_pair_codes(t, shared_ids.value, size) for t in batch["text"]]
-            wanted = np.repeat(batch["wanted"].to_numpy(), [len(c) for c in codes])
-            pairs, at, total = np.unique(np.concatenate([*codes, np.zeros(0, np.int64)]), return_inverse=True, return_counts=True)
-            yield pd.DataFrame({"code": pairs, "target": np.bincount(at, weights=wanted, minlength=len(pairs)).astype(np.int64), "total": total})
-
-    pairs = marked.mapInPandas(count, "code bigint, target bigint, total bigint")
-    pairs = pairs.groupBy("code").agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
-    pairs = pairs.where(F.col("total") >= PAIR_SHARE * total).toPandas()
-    others = (target - int(known["target"].sum()), total - int(known["total"].sum()))
-    models = spark.sparkContext.broadcast(MatchedModels(known, others, pairs))
-
-    @F.pandas_udf("n_words bigint, target_loss double, corpus_loss double")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        own, rows = models.value, []
-        for t in texts:
-            codes = _pair_codes(t, own.ids, own.size)
-            a, b = own.losses(codes)
-            rows.append((len(codes), a.mean(), b.mean()) if len(codes) else (0, None, None))
-        return pd.DataFrame(rows, columns=["n_words", "target_loss", "corpus_loss"])
-
-    scored = texts.select(F.col("doc_id").alias(key), score("text").alias("s"))
-    return scored.select(key, "s.*", (F.col("s.target_loss") - F.col("s.corpus_loss")).alias("score"))
+    marked = texts.join(marks, "doc_id", "left").select(F.col("doc_id").cast("string"), "text", F.coalesce("wanted", F.lit(0)).alias("wanted"))
+
+    def pack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, rows, found, size = WordKeys(), [], [], 0
+        for part in parts:
+            for doc, body, mark in zip(part["doc_id"], part["text"], part["wanted"]):
+                words = body.lower().split()
+                rows.append((doc, mark))
+                found.append(np.fromiter(map(keys.__getitem__, words), np.uint64, len(words)))
+                size += len(words)
+                if size >= batch_words:
+                    yield _packed(rows, found)
+                    rows, found, size = [], [], 0
+        if rows:
+            yield _packed(rows, found)
+
+    packed = marked.mapInPandas(pack, "ids array<string>, lengths binary, wanted binary, words binary, text binary, total bigint, target bigint")
+    batches = staged(packed.withColumn("batch", F.expr("uuid()")), "word-batches")
+    sums = [int(n or 0) for n in batches.agg(F.sum("target"), F.sum("total")).first()]
+    bits = max(RANGES, sums[1] // RANGE_WORDS).bit_length() - 1
+
+    def ask(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+        for part in parts:
+            for batch, *row in part.itertuples(index=False):
+                lengths, wanted, keys = _unpacked(*row)
+                inside = np.repeat(wanted, lengths) > 0
+                distinct, total = np.unique(keys, return_counts=True)
+                chosen, n = np.unique(keys[np.concatenate([inside, inside, wanted[lengths > 0] > 0])], return_counts=True)
+                target = np.zeros_like(total)
+                target[np.searchsorted(distinct, chosen)] = n
+                cuts = [0, *np.searchsorted(distinct, edges).tolist(), len(distinct)]
+                rows = [
+                    (batch, i, _planes(np.diff(distinct[a:b], prepend=START)), _planes(target[a:b]), _planes(total[a:b]))
+                    for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b
+                ]
+                yield pd.DataFrame(rows, columns=["batch", "range", "keys", "target", "total"])
+
+    def answer(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stream = (row for part in parts for row in part.itertuples(index=False, name=None))
+        for number, rows in groupby(stream, key=itemgetter(1)):
+            names, _, keys, *counts = zip(*rows)
+            keys = [_numbers(k, np.uint64).cumsum(dtype=np.uint64) for k in keys]
+            distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+            ends = np.cumsum([len(k) for k in keys])[:-1]
+            out = {"batch": names, "range": number, "words": [int((distinct & np.uint64(1) == 0).sum())] + [0] * (len(names) - 1)}
+            for column, parts_of in zip(("target", "total"), counts):
+                summed = np.bincount(at, np.concatenate([_numbers(c, np.int64) for c in parts_of])).astype(np.int64)
+                out[column] = [_planes(c) for c in np.split(summed[at], ends)]
+            yield pd.DataFrame(out)
+
+    asked = batches.select("batch", "lengths", "wanted", "words", "text").mapInPandas(ask, "batch string, range int, keys binary, target binary, total binary")
+    asked = asked.repartition("range").sortWithinPartitions("range")
+    answers = staged(asked.mapInPandas(answer, "batch string, range int, words bigint, target binary, total binary"), "word-counts")
+    # The start counts as a word here and stands for those never seen.
+    size = int(answers.agg(F.sum("words")).first()[0] or 0)
+
+    def score(batch: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        row, counts = batch.iloc[0], counts.sort_values("range")
+        lengths, wanted, keys = _unpacked(row["lengths"], row["wanted"], row["words"], row["text"])
+        out = pd.DataFrame({"doc_id": row["ids"], "n_words": lengths, "target_loss": np.nan, "corpus_loss": np.nan})
+        if len(keys):
+            both = [np.concatenate([_numbers(c, np.int64) for c in counts[column]]) for column in ("target", "total")]
+            out.loc[lengths > 0, ["target_loss", "corpus_loss"]] = np.transpose(_losses(lengths, wanted, keys, both, sums, size))
+        return out
+
+    asking = batches.select("batch", "ids", "lengths", "wanted", "words", "text").groupBy("batch")
+    scored = asking.cogroup(answers.select("batch", "range", "target", "total").groupBy("batch"))
+    scored = scored.applyInPandas(score, "doc_id string, n_words bigint, target_loss double, corpus_loss double")
+    id_type = texts.schema["doc_id"].dataType
+    return scored.select(
+        F.col("doc_id").cast(id_type).alias(key), "n_words", "target_loss", "corpus_loss", (F.col("target_loss") - F.col("corpus_loss")).alias("score")
+    )
 
 
 def good_text_scores(spark: SparkSession, root: str) -> DataFrame:

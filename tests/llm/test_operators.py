@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -226,3 +227,25 @@ def test_target_like_texts_score_lower(spark, odd_docs):
     odd = domain_score.domain_scores(odd_docs, odd_docs.limit(0)).collect()
     assert len(odd) == odd_docs.count() and all((r["n_words"] == 0) == (r["score"] is None) for r in odd)
     assert domain_score.domain_scores(docs.limit(0), docs.limit(0)).count() == 0
+
+
+def test_every_word_and_pair_counts_however_rare(spark):
+    rng = random.Random(12)
+    texts = [words(rng, 1100) + [f"mark{i // 3}", "of", f"mark{i // 3}"] for i in range(300)] + [["alone"], []]
+    target = set(range(0, 300, 3))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = domain_score.domain_scores(docs, docs.where("doc_id % 3 = 0 and doc_id < 300"), batch_words=50_000).collect()
+    got = {r["doc_id"]: (r["target_loss"], r["corpus_loss"]) for r in rows}
+    count = lambda t: Counter([*t, *zip([None, *t], t), *([None] if t else [])])
+    own = [count(t) for t in texts]
+    both = [Counter(), Counter()]
+    for i, counts in enumerate(own):
+        both[1].update(counts)
+        both[0].update(counts if i in target else {})
+    sums, size = (sum(len(texts[i]) for i in target), sum(map(len, texts))), len({w for t in texts for w in t}) + 1
+    for i in [0, 1, 2, 150, 151, 299, 300]:
+        for loss, counts, total, inside in zip(got[i], both, sums, (i in target, True)):
+            left = lambda k: counts[k] - inside * own[i][k]
+            chance = lambda a, b: 0.7 * left((a, b)) / max(left(a), 1) + 0.3 * (left(b) + 1) / (total - inside * len(texts[i]) + size)
+            assert loss == pytest.approx(-np.mean([np.log(chance(*pair)) for pair in zip([None, *texts[i]], texts[i])]))
+    assert len(rows) == len(texts) and got[301] == (None, None)
