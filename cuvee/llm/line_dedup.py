@@ -3,6 +3,9 @@
 A menu or cookie notice is frequent on its own site but may be rare in the
 whole crawl, so a line is judged by the share of its host's pages that hold
 it, not by its global count.
+
+Near copies of one page share lines too. A page that would lose most of its
+words therefore stays whole, so that a later step can keep one of the copies.
 """
 
 from __future__ import annotations
@@ -25,6 +28,10 @@ def _line_key(line: Column) -> Column:
     return F.when(t == "", F.lit(0).cast("bigint")).otherwise(F.xxhash64(t))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"\S+"))
+
+
 def boilerplate_lines(
     df: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
@@ -60,18 +67,22 @@ def drop_boilerplate(
     """``df`` with boilerplate lines removed from ``text``; every row and column stays.
 
     Pages with a null host form a site of their own. Null texts stay null;
-    blank lines stay. ``dropped`` names a column for the number of removed
+    blank lines stay, and so do pages that are mostly boilerplate. ``dropped`` names a column for the number of removed
     lines. The texts move only if the boilerplate table outgrows a broadcast.
     """
     found = staged(boilerplate_lines(df, host, text, max_ratio, min_pages), "boilerplate")
     h, lines = free_name(df, "boilerplate_host"), free_name(df, "boilerplate_lines")
     joined = df.join(found.select(F.col("host").alias(h), F.col("lines").alias(lines)), df[host].eqNullSafe(F.col(h)), "left")
+    rest, cut = free_name(df, "boilerplate_rest"), free_name(df, "boilerplate_cut")
     parts = F.split(F.col(text), "\n")
     kept = F.filter(parts, lambda x: ~F.array_contains(F.col(lines), _line_key(x)))
-    clean = F.when(F.col(lines).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    joined = joined.withColumn(rest, F.when(F.col(lines).isNotNull(), kept))
+    some = F.size(rest) < F.size(parts)
+    joined = joined.withColumn(cut, F.when(some, 2 * _words(F.array_join(rest, "\n")) >= _words(F.col(text))).otherwise(False))
+    clean = F.when(F.col(cut), F.array_join(rest, "\n")).otherwise(F.col(text))
     columns = [clean.alias(c) if c == text else F.col(f"`{c}`") for c in df.columns]
     if dropped is not None:
-        columns.append(F.when(F.col(lines).isNull() | F.col(text).isNull(), 0).otherwise(F.size(parts) - F.size(kept)).alias(dropped))
+        columns.append(F.when(F.col(cut), F.size(parts) - F.size(rest)).otherwise(0).alias(dropped))
     return joined.select(columns)
 
 

@@ -85,6 +85,17 @@ def test_only_lines_common_on_their_own_site_go(spark, odd_docs):
     assert same.columns == odd_docs.columns and sorted(map(repr, same.collect())) == sorted(map(repr, odd_docs.collect()))
 
 
+def test_near_copies_keep_their_text(spark):
+    rng = random.Random(13)
+    shared = [" ".join(words(rng, 12)) for _ in range(8)]
+    rows = [(i, "\n".join(["menu", *(shared if i % 5 == 0 else [" ".join(words(rng, 12)) for _ in range(8)]), f"visit {i}"]), "big") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    clean = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert all(clean[i] == (t if i % 5 == 0 else t.removeprefix("menu\n")) for i, t, _ in rows)
+    left = near_duplicates.keep_one_of_each(line_dedup.drop_boilerplate(docs)).collect()
+    assert {r["doc_id"] for r in left} == {i for i in range(100) if i % 5 or i == 0}
+
+
 # ---- search
 
 
