@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from cuvee.llm.tables import free_name, read, text_or_empty
 from cuvee.session import staged
 
-# A line on more than this share of a host's pages is boilerplate.
-MAX_RATIO = 0.1
+# A line on more than this share of a host's pages is boilerplate. Lines that whole sites
+# repeat can be on as few as 2 % of the pages, so the limit lies well below that.
+MAX_RATIO = 0.01
 # A line must be on this many pages of the host, so that small sites keep theirs.
 MIN_PAGES = 5
 

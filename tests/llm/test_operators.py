@@ -85,6 +85,12 @@ def test_only_lines_common_on_their_own_site_go(spark, odd_docs):
     assert same.columns == odd_docs.columns and sorted(map(repr, same.collect())) == sorted(map(repr, odd_docs.collect()))
 
 
+def test_lines_on_few_pages_of_a_large_site_go(spark):
+    rows = [(i, f"text number {i}" + "\nsee also" * (i % 20 == 0) + "\nquoted" * (i % 250 == 1), "big") for i in range(1000)]
+    clean = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["doc_id"]: r["text"] for r in clean.collect()} == {i: t.replace("\nsee also", "") for i, t, _ in rows}
+
+
 def test_near_copies_keep_their_text(spark):
     rng = random.Random(13)
     shared = [" ".join(words(rng, 12)) for _ in range(8)]
