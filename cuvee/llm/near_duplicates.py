@@ -156,16 +156,18 @@ def _groups(linked: np.ndarray) -> np.ndarray:
         label = new
 
 
-def _cells(families: DataFrame) -> DataFrame:
+def _cells(families: DataFrame, threshold: float) -> DataFrame:
     """``(rep, cell, upper)``: which cells each text's shingle set is sent to.
 
     A family of up to ``BLOCK`` texts is one cell. A larger one is cut by set
     size and then by hash; two blocks share a cell if their sizes can be
-    similar, which holds only within a factor of 1 / ``THRESHOLD``.
+    similar, which holds only within a factor of 1 / ``threshold``.
     """
+    # A little wider than that factor, so that rounding can't put a level between two such sizes.
+    width = max(-float(np.log(threshold)), 0.01) + 1e-9
     sizes = staged(families.groupBy("component").agg(F.count(F.lit(1)).alias("texts")), "family-sizes")
     placed = families.join(sizes, "component")
-    level = F.when(F.col("texts") <= BLOCK, 0).otherwise(F.floor(F.log("size") / -np.log(THRESHOLD)))
+    level = F.when(F.col("texts") <= BLOCK, 0).otherwise(F.floor(F.log("size") / width))
     placed = placed.withColumn("level", level.cast("int"))
     parts = staged(placed.groupBy("component", "level").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts")), "levels")
     placed = placed.join(parts, ["component", "level"]).withColumn("part", F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int"))
@@ -201,7 +203,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
     )
     keys = texts.select("rep", F.explode("bands").alias("band"))
     families = staged(components(keys, "rep", "band").join(texts.select("rep", "size"), "rep"), "families")
-    cells = staged(_cells(families), "placed")
+    cells = staged(_cells(families, threshold), "placed")
 
     def shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingler()

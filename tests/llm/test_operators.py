@@ -194,6 +194,13 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, monkeypatch):
     assert None in got and {i: got[i] for i in expected} == expected
 
 
+def test_a_lower_threshold_links_texts_of_unlike_size(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    base = words(random.Random(8), 121)
+    docs = spark.createDataFrame([(i, " ".join(base[: 64 + 3 * i])) for i in range(20)], "doc_id long, text string")
+    assert {(r["class_id"], r["links"]) for r in near_duplicates.near_duplicates(docs, threshold=0.5).collect()} == {(0, 19)}
+
+
 def test_one_document_of_each_class_stays(spark, odd_docs):
     kept = near_duplicates.keep_one_of_each(odd_docs)
     ids = [r["doc_id"] for r in kept.collect()]
