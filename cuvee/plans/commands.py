@@ -21,6 +21,7 @@ from cuvee.operators import tags as ot
 from cuvee.plans import history as hs
 from cuvee.plans import labels as lb
 from cuvee.plans import matching as mt
+from cuvee.plans import name_counts as nc
 from cuvee.plans import publish as pb
 from cuvee.plans import reports as rp
 from cuvee.plans import resume as rs
@@ -454,9 +455,19 @@ def undo_label_run(spark: SparkSession, root: str) -> DataFrame:
     return hs.undo_last_run(load_wine(spark, root), load(spark, root, "label_runs"), load(spark, root, "label_snapshots"))
 
 
-def relabel_after_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Every label that the change feed makes outdated, on untouched entries too."""
-    return hs.relabel_after_updates(load_wine(spark, root), load(spark, root, "wine_updates"))
+def relabel_after_updates(spark: SparkSession, root: str, counts: str | None = None) -> DataFrame:
+    """Every label that the change feed makes outdated, on untouched entries too.
+
+    ``counts`` is the folder where ``update_name_counts`` keeps the catalogue's counts.
+    """
+    wine = load_wine(spark, root)
+    return hs.relabel_after_updates(wine, load(spark, root, "wine_updates"), counts and nc.stored_counts(wine, counts))
+
+
+def update_name_counts(spark: SparkSession, root: str, counts: str | None = None) -> DataFrame:
+    """Rows per preferred name before and after the change feed, stored in the folder ``counts`` for the next run."""
+    store = _out(spark, counts, "name_counts")
+    return nc.update_counts(load_wine(spark, root), load(spark, root, "wine_updates"), store)
 
 
 def publish_label_rebuild(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cuvee.operators import changes as ch
 from cuvee.plans import labels as lb
-from cuvee.plans import updates as up
+from cuvee.plans import name_counts as nc
 from cuvee.session import staged
 
 
@@ -42,13 +42,28 @@ def undo_last_run(wine: DataFrame, runs: DataFrame, snapshots: DataFrame) -> Dat
     return current.join(undone, "id").where(F.col("before").eqNullSafe(F.col("label"))).select("id", "before", "after")
 
 
-def relabel_after_updates(wine: DataFrame, updates: DataFrame) -> DataFrame:
+def relabel_after_updates(wine: DataFrame, updates: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """``(id, source, before, after)``: every entry whose right label the change feed alters.
 
-    A changed name can make another entry's name unique or repeated, so entries
-    that the feed never touched are compared as well.
+    A changed name can make another entry's name unique or repeated. So besides
+    the entries that the feed changes, only those are compared whose name goes
+    from one row to several or back. ``counts`` are the stored rows per name
+    (:func:`cuvee.plans.name_counts.stored_counts`); without them the names that
+    the feed touches are counted.
     """
-    merged = staged(up.merge_feed(wine, updates), "merged-catalogue")
-    old = lb.rebuild_labels(wine).select("id", F.col("after").alias("before"))
-    new = lb.rebuild_labels(merged).select("id", "source", "after")
-    return new.join(old, "id", "left").where(ch.changed()).select("id", "source", "before", "after")
+    changed = nc.upserts(updates)
+    gained = staged(nc.name_changes(wine, changed), "name-changes")
+    if counts is None:
+        counts = nc.count_names(wine.join(gained.select("ws_name").hint("rebalance"), "ws_name", "left_semi"))
+    old = F.coalesce("cnt", F.lit(0))
+    names = gained.join(counts, "ws_name", "left").select("ws_name", (old > 1).alias("was"), (old + F.col("gained") > 1).alias("is"))
+    names = staged(names.where("was or is"), "repeated-names")
+
+    columns = ["id", "winery_name", "name", "ws_name"]
+    turned = names.where("was <> is").select("ws_name").hint("rebalance")
+    others = wine.select(columns).join(turned, "ws_name", "left_semi").join(changed.select("id"), "id", "left_anti")
+    now = staged(changed.select(columns).unionByName(others.select(columns)).where("id > 0"), "rows-to-relabel")
+    earlier = wine.select(columns).join(now.select("id"), "id", "left_semi")
+    after = lb.label_rows(now, names.where("is")).select("id", "source", F.col("label").alias("after"))
+    before = lb.label_rows(earlier, names.where("was")).select("id", F.col("label").alias("before"))
+    return after.join(before, "id", "left").where(ch.changed()).select("id", "source", "before", "after")

@@ -56,8 +56,12 @@ def unique_labels(
     repeat. ``limit`` keeps the first N rows by id.
     """
     names = dup.duplicate_values(wine, "ws_name", key=key, collation=collation, key_col="__name_key")
-    rows = ch.first_n(ch.key_range(wine, start_id, end_id), limit)
-    flagged = dup.flag_duplicates(rows, names, "ws_name", "ws_name_dup", key=key, collation=collation, dup_key_col="__name_key")
+    return label_rows(ch.first_n(ch.key_range(wine, start_id, end_id), limit), names, key, collation, "__name_key")
+
+
+def label_rows(rows: DataFrame, repeated: DataFrame, key: str | None = None, collation: str | None = None, name: str = "ws_name") -> DataFrame:
+    """``rows`` with ``ws_name_dup``, ``source`` and ``label``, given the repeated names in the column ``name``."""
+    flagged = dup.flag_duplicates(rows, repeated, "ws_name", "ws_name_dup", key=key, collation=collation, dup_key_col=name)
     source = tx.unique_source("ws_name", "ws_name_dup")
     return flagged.withColumn("source", source).withColumn(
         "label", tx.unique_label("ws_name", "winery_name", "name", "source")
