@@ -407,6 +407,18 @@ def enrich_catalogue(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(path)
 
 
+def run_summary_enrich_catalogue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What a full backfill selected, wrote and left empty per derived column; publishes the catalogue too."""
+    syn, exc = _vocab_tables(spark, root)
+    path, _ = pb.enrich_and_publish(load_wine(spark, root), syn, exc, _out(spark, out, "enrich_catalogue"))
+    return spark.read.parquet(pb.report_path(path))
+
+
+def publish_by_id_range(spark: SparkSession, root: str, workers: int = 4, out: str | None = None) -> DataFrame:
+    """The catalogue published in one id range per worker; returns what each range holds."""
+    return pb.publish_by_id_range(load_wine(spark, root), _out(spark, out, "publish_by_id_range"), workers)[1]
+
+
 def refresh_after_updates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The change feed merged, then labels and tags refilled; one published snapshot."""
     syn, exc = _vocab_tables(spark, root)

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cuvee.sources.ranges import by_ranges
+
 MARKERS = "_published"
 
 
@@ -41,9 +44,13 @@ def write_snapshot(
     drop: tuple[str, ...] = (),
     version: str | None = None,
     sort_by: str | None = "id",
+    bounds: Sequence[int] | None = None,
 ) -> tuple[str, dict]:
     """Write ``df`` as a new, unpublished version below ``root``.
 
+    With ``bounds`` (see :mod:`cuvee.sources.ranges`) each file holds one range
+    of ids, so key-range reads open only the files of their range.
+
     ``metrics`` maps names to aggregate columns observed while writing, at no
     extra pass over the data; ``check(values)`` may raise to stop the
     publication. Returns the version folder and the observed values.
@@ -58,6 +65,8 @@ def write_snapshot(
         out = out.observe(obs, *[c.alias(k) for k, c in metrics.items()])
     if drop:
         out = out.drop(*drop)
+    if bounds is not None:
+        out = by_ranges(out, bounds)
     if sort_by and sort_by in out.columns:
         # A local sort, no shuffle: row groups get narrow key statistics, so
         # later key-range reads skip most of them.
@@ -108,9 +117,11 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_and_publish(df: DataFrame, root: str, metrics: dict | None = None, check=None, drop=()) -> tuple[str, dict]:
+def write_and_publish(
+    df: DataFrame, root: str, metrics: dict | None = None, check=None, drop=(), bounds: Sequence[int] | None = None
+) -> tuple[str, dict]:
     """Write a new version, run ``check`` on the observed metrics, then publish it."""
-    path, observed = write_snapshot(df, root, metrics=metrics, check=check, drop=drop)
+    path, observed = write_snapshot(df, root, metrics=metrics, check=check, drop=drop, bounds=bounds)
     publish(df.sparkSession, root, path)
     return path, observed
 

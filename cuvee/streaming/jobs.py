@@ -6,7 +6,8 @@ neither loses nor repeats work. Results go to the Parquet file sink, which
 commits each micro-batch exactly once through its own metadata log; readers of
 the sink see only committed batches.
 
-* fill labels / fill tags: stateless projections of the arriving rows.
+* fill labels / fill tags: stateless projections of the arriving rows. The sink
+  is the filled table itself, so each value is in place once its batch commits.
 * feed merge: per catalogue id, Spark's stateful aggregation holds the
   winning change by (change time, change id), so late changes win only when
   they beat it and older or redelivered changes have no effect; each batch's
@@ -22,14 +23,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cuvee.functions import tags as tg
 from cuvee.functions import text as tx
 from cuvee.plans import updates as up
-from cuvee.sources.catalog import SOURCE_COLUMNS, UPDATES_SCHEMA, WINE_SCHEMA
+from cuvee.sources.catalog import SOURCE_COLUMNS, UPDATES_SCHEMA, WINE_COLUMNS, WINE_SCHEMA
 
 
 def wine_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,17 +66,27 @@ def run(queries: list[StreamingQuery]) -> None:
 # ---- stateless fills ----------------------------------------------------------
 
 
+def _unfilled(target: str, start_id: int) -> Column:
+    return F.coalesce((F.col("id") > start_id) & F.col(target).isNull(), F.lit(False))
+
+
 def fill_labels_stream(rows: DataFrame, start_id: int = 0) -> DataFrame:
-    """``(id, after)`` for arriving rows with id > ``start_id`` and NULL text_search."""
-    sel = rows.where((F.col("id") > start_id) & F.col("text_search").isNull())
-    return sel.select("id", tx.preferred("ws_name", "winery_name", "name").alias("after"))
+    """Arriving rows with missing labels written in; ``filled`` marks those with id > ``start_id`` that had none."""
+    missing = _unfilled("text_search", start_id)
+    label = F.when(missing, tx.preferred("ws_name", "winery_name", "name")).otherwise(F.col("text_search"))
+    return rows.withColumns({"text_search": label, "filled": missing})
 
 
 def fill_tags_stream(rows: DataFrame, vocab: tg.Vocabulary, start_id: int = 0) -> DataFrame:
-    """``(id, tags, after)`` for arriving rows with id > ``start_id`` and NULL pairing."""
-    sel = rows.where((F.col("id") > start_id) & F.col("pairing").isNull())
-    merged = sel.select("id", tg.merge_tags("vv_parings", "ws_paring", vocab).alias("tags"))
-    return merged.select("id", "tags", tg.encode_tags("tags").alias("after"))
+    """Arriving rows with missing tag lists written in, each list also as an array in ``tags``."""
+    missing = _unfilled("pairing", start_id)
+    merged = rows.withColumns({"filled": missing, "tags": F.when(missing, tg.merge_tags("vv_parings", "ws_paring", vocab))})
+    return merged.withColumn("pairing", F.when(F.col("filled"), tg.encode_tags("tags")).otherwise(F.col("pairing")))
+
+
+def filled_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that a fill stream keeps: every row that has arrived, with its value written in."""
+    return spark.read.parquet(f"{out_dir}/sink").select(WINE_COLUMNS)
 
 
 # ---- feed merge: winner per id as state -----------------------------------------
@@ -98,11 +109,20 @@ def winners_stream(updates: DataFrame) -> DataFrame:
     return agg.select(*[F.col(f"w.{c}").alias(c) for c in WINNER_FIELDS])
 
 
-def _epoch_committed(spark: SparkSession, table_dir: str, epoch: int) -> bool:
+def committed_epochs(spark: SparkSession, table_dir: str, epoch: int | None = None) -> dict[int, str]:
+    """Folders of the micro-batches stored in full below ``table_dir``, or of one of them."""
     jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/epoch={epoch:020d}-*/_SUCCESS")
+    name = "*" if epoch is None else f"{epoch:020d}-*"
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/epoch={name}/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return found is not None and len(found) > 0
+    folders = [f.getPath().getParent() for f in found or []]
+    return {int(f.getName()[len("epoch=") :].split("-")[0]): f.toString() for f in folders}
+
+
+def store_epoch(batch: DataFrame, table_dir: str, epoch: int) -> None:
+    """Store a micro-batch in a folder of its own, unless an earlier attempt has done so."""
+    if not committed_epochs(batch.sparkSession, table_dir, epoch):
+        batch.write.mode("errorifexists").parquet(f"{table_dir}/epoch={epoch:020d}-{uuid.uuid4().hex[:12]}")
 
 
 def to_table_per_batch(df: DataFrame, table_dir: str, checkpoint_dir: str, output_mode: str = "update") -> StreamingQuery:
@@ -113,14 +133,8 @@ def to_table_per_batch(df: DataFrame, table_dir: str, checkpoint_dir: str, outpu
     stored exactly once, nothing is ever deleted, and the sink works in
     output modes the file sink does not support.
     """
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        if _epoch_committed(batch.sparkSession, table_dir, epoch):
-            return
-        batch.write.mode("errorifexists").parquet(f"{table_dir}/epoch={epoch:020d}-{uuid.uuid4().hex[:12]}")
-
     return (
-        df.writeStream.foreachBatch(write)
+        df.writeStream.foreachBatch(lambda batch, epoch: store_epoch(batch, table_dir, epoch))
         .option("checkpointLocation", checkpoint_dir)
         .outputMode(output_mode)
         .trigger(availableNow=True)
@@ -211,10 +225,13 @@ def current_labels(revisions: DataFrame, start_id: int = 0) -> DataFrame:
 
 
 def run_fill_labels(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Fill labels for every row that has arrived in ``source_dir``; the sink is ``out_dir/sink``."""
+    """Fill labels for every row that has arrived in ``source_dir``; returns ``(id, after)`` of the filled rows.
+
+    :func:`filled_catalogue` reads the table with the labels in place.
+    """
     q = to_sink(fill_labels_stream(wine_stream(spark, source_dir, max_files_per_trigger)), f"{out_dir}/sink", f"{out_dir}/checkpoint")
     run([q])
-    return spark.read.parquet(f"{out_dir}/sink")
+    return spark.read.parquet(f"{out_dir}/sink").where("filled").select("id", F.col("text_search").alias("after"))
 
 
 def run_fill_tags(
@@ -225,11 +242,15 @@ def run_fill_tags(
     out_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Fill tag lists for every row that has arrived; the vocabulary is fixed for the run."""
+    """Fill tag lists for every row that has arrived; returns ``(id, tags, after)`` of the filled rows.
+
+    The vocabulary is fixed for the run. :func:`filled_catalogue` reads the
+    table with the lists in place.
+    """
     vocab = tg.load_vocabulary(synonyms, exclusions)
     stream = fill_tags_stream(wine_stream(spark, source_dir, max_files_per_trigger), vocab)
     run([to_sink(stream, f"{out_dir}/sink", f"{out_dir}/checkpoint")])
-    return spark.read.parquet(f"{out_dir}/sink")
+    return spark.read.parquet(f"{out_dir}/sink").where("filled").select("id", "tags", F.col("pairing").alias("after"))
 
 
 def run_merge_updates(
