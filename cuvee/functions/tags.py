@@ -9,6 +9,7 @@ evaluated in the JVM, one row at a time, with no shuffle.
 from __future__ import annotations
 
 import json
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -80,9 +81,19 @@ class Vocabulary:
     mapping: dict[str, str]
     excluded: list[str] = field(default_factory=list)
 
-    def map_column(self) -> Column:
-        # One literal however many entries there are; it is folded to a map before the job starts.
-        return F.from_json(F.lit(json.dumps(self.mapping)), "map<string,string>")
+    def lookup(self, key: Column) -> Column:
+        """The canonical tag of a key, or NULL.
+
+        Spark searches a map entry by entry, so the entries are dealt into small
+        maps by a checksum of their key, and the time per tag doesn't grow with
+        the vocabulary.
+        """
+        buckets: list[dict[str, str]] = [{} for _ in range(len(self.mapping) // 4 + 1)]
+        for source, target in self.mapping.items():
+            buckets[zlib.crc32(source.encode()) % len(buckets)][source] = target
+        # One literal however many entries there are; it is folded to maps before the job starts.
+        maps = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")
+        return F.try_element_at(F.get(maps, (F.crc32(key) % len(buckets)).cast("int")), key)
 
 
 def winning_synonyms(synonyms: DataFrame) -> DataFrame:
@@ -112,10 +123,13 @@ def load_vocabulary(synonyms: DataFrame, exclusions: DataFrame) -> Vocabulary:
     )
 
 
-def canonical(c, vocab: Vocabulary) -> Column:
-    """The canonical spelling of one tag, or the tag normalised when unmapped."""
-    t = _col(c)
-    return F.coalesce(F.try_element_at(vocab.map_column(), tag_key(t)), norm(t))
+def canonical(c, vocab: Vocabulary, normalised: bool = False) -> Column:
+    """The canonical spelling of one tag, or the tag normalised when unmapped.
+
+    ``normalised`` says the tag is already whitespace-normalised.
+    """
+    t = _col(c) if normalised else norm(c)
+    return F.coalesce(vocab.lookup(F.lower(t)), t)
 
 
 def is_excluded(c, vocab: Vocabulary, normalised: bool = False) -> Column:
@@ -175,9 +189,10 @@ def has_no_tags(vv, ws, vocab: Vocabulary) -> Column:
 
 def merge_tags(vv, ws, vocab: Vocabulary) -> Column:
     """Ordered canonical tags of both sources, distinct ignoring case, never NULL."""
-    # Every candidate is normalised by the mapping, which also strips it, so
-    # the split skips its own strip; blank pieces map to '' and are dropped.
-    mapped = F.transform(candidates(vv, ws, strip=False), lambda x: canonical(x, vocab))
+    # Normalising strips every candidate too, so the split skips its own strip;
+    # blank pieces become '' and are dropped.
+    tidy = F.transform(candidates(vv, ws, strip=False), norm)
+    mapped = F.transform(tidy, lambda x: canonical(x, vocab, normalised=True))
     kept = F.filter(mapped, lambda x: (x != F.lit("")) & ~is_excluded(x, vocab, normalised=True))
     return F.coalesce(dedupe_ci(kept), _empty())
 

@@ -525,6 +525,11 @@ def near_duplicate_labels(spark: SparkSession, root: str) -> DataFrame:
     return mt.near_duplicate_labels(load_wine(spark, root))
 
 
+def match_new_entries(spark: SparkSession, root: str) -> DataFrame:
+    """For each entry the change feed adds, the catalogue row with the most similar label."""
+    return mt.match_new_entries(load_wine(spark, root), load(spark, root, "wine_updates"))
+
+
 def duplicate_match_model(spark: SparkSession, root: str) -> DataFrame:
     """Same-wine probability for held-out reviewer pairs, from a model trained on the rest."""
     return mt.match_model(load_wine(spark, root), load(spark, root, "wine_match_labels"))

@@ -47,6 +47,15 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt over all cores, for small rows that each cost much work.
+
+    Spark sizes partitions by bytes, so such rows may otherwise share one task.
+    """
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def local_session(app: str = "cuvee", cores: str = "*", partitions: int = 8, memory: str = "8g") -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     return (
