@@ -79,6 +79,17 @@ def _best_fit(order: np.ndarray, lengths: list[int], bins: np.ndarray, rooms: li
             insort(rooms, (free - need) << 32 | target)
 
 
+def _in_turn(order: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Fill one bin after the other in the given order; a bin is left when the next item doesn't fit."""
+    bins, ends = np.empty(len(order), dtype=np.int64), np.cumsum(lengths[order])
+    start = number = 0
+    while start < len(order):
+        stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + capacity, "right"))
+        bins[order[start:stop]] = number
+        start, number = stop, number + 1
+    return bins
+
+
 def _rooms(bins: np.ndarray, lengths: np.ndarray, capacity: int) -> list[int]:
     placed = bins >= 0
     fill = np.bincount(bins[placed], weights=lengths[placed]).astype(np.int64)
@@ -110,13 +121,8 @@ def _child(a: np.ndarray, b: np.ndarray, lengths: np.ndarray, capacity: int, rng
 
 def _evolve(lengths: np.ndarray, population: list[np.ndarray], capacity: int, seed: int) -> list[np.ndarray]:
     rng, score = np.random.default_rng(seed), lambda s: _fitness(s, lengths, capacity)
-    listed = lengths.tolist()
-    while len(population) < POPULATION:
-        # The first packing is plain best fit by falling length; the others disturb that order.
-        blur = 0.2 * len(population) * rng.random(len(lengths))
-        bins = np.full(len(lengths), -1, dtype=np.int64)
-        _best_fit(np.argsort(-lengths * (1 - blur), kind="stable"), listed, bins, [], capacity)
-        population.append(bins)
+    # Plain packings in random order; all that is better about later ones comes from crossover.
+    population = population + [_in_turn(rng.permutation(len(lengths)), lengths, capacity) for _ in range(POPULATION - len(population))]
     least = -(-int(lengths.sum()) // capacity)
     for _ in range(GENERATIONS):
         population = sorted(population, key=score, reverse=True)[:POPULATION]

@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuvee.llm.bpe_codec import Memo
 from cuvee.llm.tables import free_name, read, text_or_empty
+from cuvee.llm.word_ids import SizedMemo
 
 # Label columns in the order of the chain.
 CATEGORIES = ("quality", "toxic")
@@ -94,7 +94,7 @@ class TermFeatures:
         self._start()
 
     def _start(self) -> None:
-        self.known = Memo(self._find, 1_000_000)
+        self.known = SizedMemo(self._find, 48 << 20)
 
     def __getstate__(self) -> dict:
         return {"terms": self.terms}

@@ -6,10 +6,12 @@ import json
 import re
 import struct
 import unicodedata
+from collections.abc import Callable
+from sys import getsizeof
 
 import regex
 
-from cuvee.llm.bpe_codec import SPACE, Memo, byte_alphabet, merge_tokens
+from cuvee.llm.bpe_codec import MEMO_LENGTH, SPACE, Memo, byte_alphabet, merge_tokens
 
 _WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 _SPACES = re.compile(f"[{SPACE}]+")
@@ -17,14 +19,34 @@ _SPACES = re.compile(f"[{SPACE}]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+class SizedMemo(Memo):
+    """A memo limited in bytes, so that every worker can afford one."""
+
+    def __init__(self, make: Callable, size: int) -> None:
+        super().__init__(make, size)
+        self.used = 0
+
+    def __missing__(self, key):
+        value = self.make(key)
+        if len(key) <= MEMO_LENGTH:
+            # Besides both objects, the dictionary keeps their addresses and a hash, with room to spare.
+            cost = getsizeof(key) + getsizeof(value) + 48
+            if self.used + cost > self.size:
+                self.clear()
+                self.used = 0
+            self[key] = value
+            self.used += cost
+        return value
+
+
 class WordIds:
     """Encodes whole texts with one vocabulary in the ``tokenizers`` JSON format.
 
     White space always ends a token, so each text is a sequence of chunks that
-    are encoded once and remembered.
+    are encoded once and remembered, in at most ``memo`` bytes.
     """
 
-    def __init__(self, model: str, memo: int = 1_500_000) -> None:
+    def __init__(self, model: str, memo: int = 96 << 20) -> None:
         spec = json.loads(model)
         names: dict[str, int] = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -42,8 +64,8 @@ class WordIds:
         self._start()
 
     def _start(self) -> None:
-        self.words = Memo(self._encode_word, self.memo)
-        self.chunks = Memo(self._encode_chunk, self.memo)
+        self.words = SizedMemo(self._encode_word, self.memo // 2)
+        self.chunks = SizedMemo(self._encode_chunk, self.memo // 2)
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
 
     def __getstate__(self) -> dict:
