@@ -43,26 +43,19 @@ def summarize_repair_limited(wine: DataFrame, limit: int, start_id: int | None =
     """One row for a duplicate-group repair stopped after ``limit`` matched rows.
 
     ``scanned`` counts every in-range row up to the row that reached the
-    limit (or the whole range when the limit was not reached). The counts
-    are a few scalars taken from bounded aggregates; the report row is built
-    from them.
+    limit (or the whole range when the limit was not reached). The limited run
+    and the number of groups are scalar subqueries of one lazy plan.
     """
-    spark = wine.sparkSession
     limited = lb.repair_duplicate_groups(wine, start_id=start_id, limit=limit)
-    got = limited.agg(F.count(F.lit(1)).alias("m"), F.max("id").alias("mx")).first()
-    matched, max_matched = got["m"], got["mx"]
-    if limit > 0 and matched == limit:
-        last_id = max_matched
-    else:
-        last_id = ch.key_range(wine, start_id, None).agg(F.max("id")).first()[0]
-    if last_id is None:
-        scanned = 0
-    else:
-        scanned = ch.key_range(wine, start_id, last_id).count()
-    groups = dup.duplicate_groups(wine).count()
-    return spark.createDataFrame(
-        [(scanned, matched, matched, last_id, groups)],
-        "scanned bigint, matched bigint, updated bigint, last_id bigint, groups bigint",
+    matched = F.count(F.lit(1))
+    stop = limited.agg(matched.alias("matched"), F.when((matched == limit) & (F.lit(limit) > 0), F.max("id")).alias("last_id"))
+    last_id, updated = stop.select("last_id").scalar(), stop.select("matched").scalar()
+    return ch.key_range(wine, start_id, None).agg(
+        F.count_if(F.col("id") <= F.coalesce(last_id, F.col("id"))).alias("scanned"),
+        updated.alias("matched"),
+        updated.alias("updated"),
+        F.coalesce(last_id, F.max("id")).alias("last_id"),
+        dup.duplicate_groups(wine).agg(F.count(F.lit(1))).scalar().alias("groups"),
     )
 
 
