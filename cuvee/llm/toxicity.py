@@ -13,15 +13,16 @@ training sample.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuvee.llm.bpe_codec import MEMO_LENGTH, Memo
 from cuvee.llm.tables import free_name, read, text_or_empty
-from cuvee.llm.word_ids import SizedMemo
 
 # Label columns in the order of the chain.
 CATEGORIES = ("quality", "toxic")
@@ -86,6 +87,26 @@ def _terms(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in STEM_LENGTHS if len(word) > n)]
 
 
+class SizedMemo(Memo):
+    """A memo limited in bytes, so that it leaves room for what a worker does after this."""
+
+    def __init__(self, make: Callable, size: int) -> None:
+        super().__init__(make, size)
+        self.used = 0
+
+    def __missing__(self, key):
+        value = self.make(key)
+        if len(key) <= MEMO_LENGTH:
+            # Besides both objects, the dictionary keeps their addresses and a hash, with room to spare.
+            cost = getsizeof(key) + getsizeof(value) + 48
+            if self.used + cost > self.size:
+                self.clear()
+                self.used = 0
+            self[key] = value
+            self.used += cost
+        return value
+
+
 class TermFeatures:
     """Marks which of a fixed list of terms occur in a text."""
 
