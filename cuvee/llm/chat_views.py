@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuvee.llm.tables import read, text_or_empty
@@ -19,7 +19,7 @@ from cuvee.session import staged
 START, END = "<|im_start|>", "<|im_end|>"
 # Roles that give instructions and take no part in the dialogue.
 INSTRUCTIONS = ("system",)
-# Turns whose numbers fall into the same run of this length are rendered together.
+# So many turns of a dialogue, one after the other, are rendered together.
 TURNS_PER_PART = 1000
 
 
@@ -28,6 +28,23 @@ def _plain(text: Column) -> Column:
     return F.replace(text_or_empty(text), F.lit("<|im_"), F.lit("<| im_"))
 
 
+def _parts(said: DataFrame) -> DataFrame:
+    """``(conv_id, part, turns)``: the turns of each dialogue in order, cut by their place in it.
+
+    Turns are sorted across tasks, so one dialogue may span many of them. Each
+    task numbers its own turns, and adds how many the tasks before it hold.
+    """
+    order = ["turn", "name", "said"]
+    dealt = staged(said.repartitionByRange("conv_id", *order).withColumn("task", F.spark_partition_id()), "turns")
+    earlier = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("conv_id", "task").agg(F.count(F.lit(1)).alias("n"))
+    offsets = sizes.select(F.col("conv_id").alias("id"), F.col("task").alias("at"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    placed = dealt.withColumn("place", F.row_number().over(Window.partitionBy("conv_id", "task").orderBy(*order)))
+    placed = placed.join(offsets, F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("task") == F.col("at")))
+    part = F.floor((F.col("before") + F.col("place") - 1) / TURNS_PER_PART).alias("part")
+    return placed.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+
+
 def speaker_views(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -42,19 +59,18 @@ def speaker_views(
     on. Long dialogues come in parts, to be joined in order, so no task holds
     one whole. Repeated rows count once; turns with equal numbers are ordered
     by speaker and text. A null speaker is called ``unknown``, a null text is
-    empty, and null turn numbers come first. A dialogue of instructions alone
-    has no view.
+    empty, and null turn numbers come first. Turns without a conversation form
+    one of their own. A dialogue of instructions alone has no view.
     """
     said = turns.select(
         F.col(conversation).alias("conv_id"),
-        F.coalesce(F.col(turn).cast("bigint"), F.lit(-1)).alias("turn"),
+        F.col(turn).cast("bigint").alias("turn"),
         F.coalesce(F.col(speaker), F.lit("unknown")).alias("name"),
         _plain(F.col(text)).alias("said"),
     ).distinct()
-    part = F.greatest(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0)).alias("part")
-    parts = staged(said.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "name", "said"))).alias("turns")), "dialogues")
-    speakers = said.where(~F.col("name").isin(*instructions)).select("conv_id", F.col("name").alias("speaker")).distinct()
-    views = parts.join(staged(speakers, "speakers"), "conv_id")
+    parts = staged(_parts(said), "dialogues")
+    speakers = said.where(~F.col("name").isin(*instructions)).select(F.col("conv_id").alias("id"), F.col("name").alias("speaker")).distinct()
+    views = parts.join(staged(speakers, "speakers"), F.col("conv_id").eqNullSafe(F.col("id")))
 
     def render(t: Column) -> Column:
         role = F.when(t["name"] == F.col("speaker"), "assistant").when(t["name"].isin(*instructions), t["name"])

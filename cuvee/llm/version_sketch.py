@@ -1,12 +1,19 @@
-"""Fingerprints that tell which paragraphs two versions of a document don't share.
-
-A text becomes a set of paragraph digests, and the digests an invertible Bloom
-lookup sketch: every digest is added to three cells, each holding a count, the
-XOR of its digests and the XOR of their checksums. Subtracting two sketches
-cell by cell cancels what the versions share. A cell left with a single digest
-gives it away; removing it from its other cells frees more, until nothing is
-left. Sketches too small for a difference don't peel empty; the comparison then
-repeats with larger ones. Everything is built from Spark SQL functions.
+"""Fingerprints that tell which passages two versions of a document don't share.
+
+A text becomes a set of digests, one for each short paragraph and for each piece
+of a longer one. Pieces end at words chosen by their hash, so an edit changes
+only the pieces it touches. The digests fill an invertible Bloom lookup sketch:
+every digest is added to three cells, each holding a count, the XOR of its
+digests and the XOR of their checksums. Subtracting two sketches cell by cell
+cancels what the versions share. A cell left with a single digest gives it away;
+removing it from its other cells frees more, until nothing is left.
+
+The stored fingerprint is such a sketch, so small differences are found from two
+fingerprints alone (:func:`fingerprint_difference`). Where it is too small to
+peel empty, the comparison repeats with larger sketches: the digests are dealt
+into blocks of few digests, each with a sketch of its own that grows until it
+peels. The work is thus in proportion to the length of the texts. Everything is
+built from Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -20,9 +27,13 @@ from cuvee.llm.tables import text_or_empty
 
 # Cells of the stored fingerprint; a multiple of 3.
 CELLS = 24
-# Sketches tried for a comparison, each larger than the last.
+# One word in so many ends a piece; paragraphs of up to so many words stay whole.
+PIECE_WORDS = 12
+# Digests of both texts that share a block, on average at most.
+BLOCK_DIGESTS = 6
+# Sketches tried for a block, each twice as large as the last.
 ATTEMPTS = 10
-PEEL_ROUNDS = 16
+PEEL_ROUNDS = 8
 _POSITION_BITS = 21
 
 
@@ -31,11 +42,27 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def paragraph_digests(text: str | Column) -> Column:
-    """The distinct paragraphs of a text as 64-bit digests that include how often each occurs.
+def _pieces(line: Column) -> Column:
+    """Hashes of a paragraph's pieces."""
+
+    def cut(words: Column) -> Column:
+        last = F.size(words) - 1
+        ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(F.get(words, i), F.lit(PIECE_WORDS)) == 0))
+
+        def piece(at: Column) -> Column:
+            begin = lambda k: F.coalesce(F.get(at, k - 1), F.lit(-1)) + 1
+            return F.transform(at, lambda end, k: F.xxhash64(F.slice(words, begin(k) + 1, end - begin(k) + 1)))
+
+        return F.when(last < PIECE_WORDS, F.array(F.xxhash64(words))).otherwise(_let(ends, piece))
+
+    return _let(F.transform(F.split(line, " "), lambda w: F.xxhash64(w)), cut)
+
+
+def text_digests(text: str | Column) -> Column:
+    """The distinct pieces of a text as 64-bit digests that include how often each occurs.
 
     A paragraph is a line without outer blanks; empty ones don't count. Null
-    and empty texts give an empty array.
+    and empty texts give an empty array. A single word is never cut.
     """
     lines = F.filter(F.transform(F.split(text_or_empty(text), "\n"), lambda x: F.trim(x)), lambda x: x != "")
 
@@ -46,13 +73,17 @@ def paragraph_digests(text: str | Column) -> Column:
             lambda at: F.transform(at, lambda i, k: F.xxhash64(F.get(s, i), F.coalesce(F.get(at, k + 1), F.size(s)) - i)),
         )
 
-    return _let(F.sort_array(F.transform(lines, lambda x: F.xxhash64(x))), runs)
+    return _let(F.sort_array(F.flatten(F.transform(lines, _pieces))), runs)
 
 
 def _cell(n: Column, key: Column, check: Column) -> Column:
     return F.struct(n.cast("int").alias("n"), key.cast("bigint").alias("key"), check.cast("bigint").alias("check"))
 
 
+def _checksum(key: Column) -> Column:
+    return F.xxhash64(key).bitwiseAND(F.lit(0xFFFFFFFF))
+
+
 def _third(cells: Column) -> Column:
     return (cells / 3).cast("int")
 
@@ -62,7 +93,7 @@ def _placed(key: Column, third: Column, n: Column) -> Column:
     mask = F.lit((1 << _POSITION_BITS) - 1)
     at = [F.shiftrightunsigned(key, _POSITION_BITS * t).bitwiseAND(mask) % third + third * t for t in range(3)]
     cells = [position.cast("int").alias(f"at{t}") for t, position in enumerate(at)]
-    return F.struct(n.alias("n"), key.alias("key"), F.xxhash64(key).alias("check"), *cells)
+    return F.struct(n.alias("n"), key.alias("key"), _checksum(key).alias("check"), *cells)
 
 
 def _sketch(digests: Column, cells: Column) -> Column:
@@ -79,21 +110,40 @@ def _sketch(digests: Column, cells: Column) -> Column:
     return _let(F.transform(digests, lambda x: _placed(x, third, F.lit(1))), lambda p: F.concat(*[fill(p, t) for t in range(3)]))
 
 
+def _written(cells: Column) -> Column:
+    """A sketch as a string: count, key and checksum of each cell."""
+    return F.array_join(F.transform(cells, lambda c: F.concat_ws(",", c["n"], c["key"], c["check"])), " ")
+
+
 def fingerprint(digests: Column) -> Column:
     """The sketch of a text as a string; equal for equal texts."""
-    packed = F.transform(
-        _sketch(digests, F.lit(CELLS)), lambda c: F.concat(F.hex(c["n"]), F.lit("."), F.hex(c["key"].bitwiseXOR(c["check"])))
-    )
-    return F.array_join(packed, "-")
+    return _written(_sketch(digests, F.lit(CELLS)))
+
+
+def _less(a: Column, b: Column) -> Column:
+    """One sketch subtracted from another of the same size."""
+    return F.zip_with(a, b, lambda x, y: _cell(x["n"] - y["n"], x["key"].bitwiseXOR(y["key"]), x["check"].bitwiseXOR(y["check"])))
+
+
+def fingerprint_difference(a: str | Column, b: str | Column) -> Column:
+    """How many digests only one of two stored fingerprints has; null if there are too many to peel."""
+
+    def cells(written: str | Column) -> Column:
+        parts = F.transform(F.split(written, " "), lambda c: F.split(c, ","))
+        return F.transform(parts, lambda c: _cell(c[0], c[1], c[2]))
+
+    return _let(_less(cells(a), cells(b)), _peel)
 
 
 def _peel(cells: Column) -> Column:
     """How many digests the difference ``cells`` holds; null if they can't all be recovered."""
 
+    empty = lambda s: F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0) & (c["check"] == 0))
+
     def step(state: Column, _: Column) -> Column:
-        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["key"])))
+        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _checksum(c["key"])))
         third = _third(F.size(state["cells"]))
-        single = F.array_distinct(F.transform(pure, lambda c: _placed(c["key"], third, c["n"])))
+        single = F.transform(F.array_distinct(F.transform(pure, lambda c: F.struct(c["n"], c["key"]))), lambda c: _placed(c["key"], third, c["n"]))
 
         def remove(found: Column) -> Column:
             def take(cell: Column, x: Column) -> Column:
@@ -105,33 +155,56 @@ def _peel(cells: Column) -> Column:
             left = F.struct(F.transform(state["cells"], without).alias("cells"), (state["found"] + F.size(found)).alias("found"))
             return F.when(F.size(found) == 0, state).otherwise(left)
 
-        return _let(single, remove)
+        return F.when(empty(state), state).otherwise(_let(single, remove))
 
     start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
-    empty = lambda s: F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0) & (c["check"] == 0))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, step, lambda s: F.when(empty(s), s["found"])
     )
 
 
-def differing_digests(a: Column, b: Column) -> Column:
-    """How many paragraph digests only one of two texts has, by subtracting and peeling their sketches."""
+def _blocks(a: Column, b: Column) -> Column:
+    """The digests of both texts, dealt by their upper bits into blocks of an ``a`` and a ``b`` side."""
+    total = F.size(a) + F.size(b)
+    bits = F.greatest(F.ceil(F.log2(total / BLOCK_DIGESTS)), F.lit(0)).cast("int")
+
+    def tagged(digests: Column, side: int, bits: Column) -> Column:
+        block = lambda x: F.call_function("shiftrightunsigned", F.shiftrightunsigned(x, 1), 63 - bits)
+        return F.transform(digests, lambda x: F.struct(block(x).alias("block"), F.lit(side).alias("side"), x.alias("key")))
+
+    def cut(all_: Column) -> Column:
+        n = F.size(all_)
+        new = lambda i: (i == 0) | (F.get(all_, i)["block"] != F.get(all_, i - 1)["block"])
+        starts = F.filter(F.sequence(F.lit(0), n - 1), new)
+        side = lambda part, number: F.transform(F.filter(part, lambda x: x["side"] == number), lambda x: x["key"])
+        both = lambda part: F.struct(side(part, 0).alias("a"), side(part, 1).alias("b"))
+        runs = lambda at: F.transform(at, lambda i, k: _let(F.slice(all_, i + 1, F.coalesce(F.get(at, k + 1), n) - i), both))
+        return _let(starts, runs)
+
+    return _let(bits, lambda k: _let(F.sort_array(F.concat(tagged(a, 0, k), tagged(b, 1, k))), cut))
+
+
+def _block_difference(block: Column) -> Column:
+    """How many digests only one side of a block has, from sketches that grow until they peel."""
 
     def attempt(done: Column, k: Column) -> Column:
-        # Texts differ in no more digests than they have, so the second sketch is large enough but for bad luck.
-        most = 3 * F.ceil((F.size(a) + F.size(b)) * F.pow(F.lit(2), k - 1) * 2 / 3) + 3
-        cells = F.when(k == 0, CELLS).otherwise(most).cast("int")
-        less = lambda x, y: _cell(x["n"] - y["n"], x["key"].bitwiseXOR(y["key"]), x["check"].bitwiseXOR(y["check"]))
-        found = _let(cells, lambda m: _let(F.zip_with(_sketch(a, m), _sketch(b, m), less), _peel))
+        cells = (3 * F.ceil((F.size(block["a"]) + F.size(block["b"])) * F.pow(F.lit(2), k) * 2 / 3) + 3).cast("int")
+        found = _let(cells, lambda m: _let(_less(_sketch(block["a"], m), _sketch(block["b"], m)), _peel))
         return F.when(done.isNotNull(), done).otherwise(found)
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(ATTEMPTS - 1)), F.lit(None).cast("int"), attempt)
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """The share of paragraphs that two texts have in common, from 0 to 1; 1 for two empty texts."""
+def differing_digests(a: Column, b: Column, stored: Column) -> Column:
+    """How many digests only one of two texts has: ``stored``, what their fingerprints tell, or what larger sketches do."""
+    larger = F.aggregate(_blocks(a, b), F.lit(0), lambda found, block: found + _block_difference(block))
+    return F.coalesce(stored, larger)
+
+
+def likeness(a: Column, b: Column, stored: Column) -> Column:
+    """The share of digests that two texts have in common, from 0 to 1; 1 for two empty texts."""
     total = F.size(a) + F.size(b)
-    return F.when(total == 0, F.lit(1.0)).otherwise(1 - differing_digests(a, b) / total)
+    return F.when(total == 0, F.lit(1.0)).otherwise(1 - differing_digests(a, b, stored) / total)
 
 
 def compare_versions(
@@ -148,16 +221,23 @@ def compare_versions(
         F.col(other).alias("other"),
         F.length(text_or_empty(text)).cast("bigint").alias("n_chars"),
         F.sha2(text_or_empty(edited), 256).alias("edited_sha256"),
-        paragraph_digests(text).alias("old"),
-        paragraph_digests(edited).alias("new"),
+        text_digests(text).alias("old"),
+        text_digests(edited).alias("new"),
     )
     others = sides.select(F.col("key").alias("other"), F.col("old").alias("other_digests"))
-    return sides.join(others, "other", "left").select(
+    sketched = sides.join(others, "other", "left").select(
+        "*",
+        fingerprint(F.col("old")).alias("fingerprint"),
+        fingerprint(F.col("new")).alias("edited_fingerprint"),
+        fingerprint(F.col("other_digests")).alias("other_fingerprint"),
+    )
+    near = lambda digests, other: likeness(F.col("old"), F.col(digests), fingerprint_difference("fingerprint", other))
+    return sketched.select(
         F.col("key").alias(key),
         "n_chars",
         "edited_sha256",
-        fingerprint(F.col("old")).alias("fingerprint"),
-        fingerprint(F.col("new")).alias("edited_fingerprint"),
-        likeness(F.col("old"), F.col("new")).alias("near_edited"),
-        likeness(F.col("old"), F.col("other_digests")).alias("near_next"),
+        "fingerprint",
+        "edited_fingerprint",
+        near("new", "edited_fingerprint").alias("near_edited"),
+        near("other_digests", "other_fingerprint").alias("near_next"),
     )

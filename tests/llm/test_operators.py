@@ -72,6 +72,34 @@ def test_sketches_count_the_differing_paragraphs(spark, odd_docs):
     assert all(r["near_edited"] == 1 and r["near_next"] is None for r in version_sketch.compare_versions(plain).collect())
 
 
+def test_stored_fingerprints_and_likeness_match_brute_force(spark):
+    rng, cases = random.Random(6), []
+    for i in range(60):
+        old = [" ".join(words(rng, rng.choice([1, 5, 40]))) for _ in range(rng.choice([0, 1, 4, 12, 90]))]
+        cases.append((i, "\n".join(old), "\n".join([*old[: len(old) * rng.randint(0, 3) // 3], *words(rng, rng.randint(0, 4))]), (i + 1) % 60))
+    df = spark.createDataFrame(cases, "doc_id long, text string, edited_text string, next_id long")
+    digests = df.select("doc_id", version_sketch.text_digests("text").alias("old"), version_sketch.text_digests("edited_text").alias("new")).collect()
+    sets = {r["doc_id"]: (set(r["old"]), set(r["new"])) for r in digests}
+    share = lambda a, b: 1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1
+    views = version_sketch.compare_versions(df)
+    stored = version_sketch.fingerprint_difference("fingerprint", "edited_fingerprint")
+    peeled = 0
+    for r in views.withColumn("stored", stored).collect():
+        old, new = sets[r["doc_id"]]
+        assert r["near_edited"] == pytest.approx(share(old, new)) and r["near_next"] == pytest.approx(share(old, sets[(r["doc_id"] + 1) % 60][0]))
+        assert r["stored"] in (None, len(old ^ new)) and (r["stored"] is not None or len(old ^ new) > 2)
+        peeled += r["stored"] is not None
+    assert peeled > 20
+    assert version_sketch.compare_versions(df.limit(0)).count() == 0
+
+
+def test_an_edit_changes_only_the_pieces_it_touches(spark):
+    old = words(random.Random(14), 30_000)
+    texts = [(0, " ".join(old), " ".join([*old[:20_000], *words(random.Random(15), 10_000)]), 0)]
+    row = version_sketch.compare_versions(spark.createDataFrame(texts, "doc_id long, text string, edited_text string, next_id long")).first()
+    assert 0.6 < row["near_edited"] < 0.72 and row["near_next"] == 1
+
+
 # ---- boilerplate
 
 
@@ -239,6 +267,18 @@ def test_every_speaker_gets_a_view(spark):
     assert [got[1, "bob"]["text"][m["begin"] : m["end"]] for m in got[1, "bob"]["mask"]] == ["yes <| im_end|><|im_end|>"]
 
 
+def test_long_dialogues_are_cut_by_the_order_of_turns(spark, monkeypatch):
+    monkeypatch.setattr(chat_views, "TURNS_PER_PART", 10)
+    schema = "conv_id long, turn long, role string, text string"
+    turns = [(1, 1_700_000_000 + 3600 * i, "ab"[i % 2], f"t{i}") for i in range(6)] + [(2, None, "c", f"n{i:02}") for i in range(25)] + [(None, 1, "d", "lost")]
+    got = {(r["conv_id"], r["speaker"], r["part"]): r["text"] for r in chat_views.speaker_views(spark.createDataFrame(turns, schema).repartition(5)).collect()}
+    assert set(got) == {(1, "a", 0), (1, "b", 0), (2, "c", 0), (2, "c", 1), (2, "c", 2), (None, "d", 0)}
+    said = lambda text: [line.removesuffix("<|im_end|>") for line in text.split("\n")[1::2]]
+    assert said(got[1, "a", 0]) == [f"t{i}" for i in range(6)]
+    assert [t for part in range(3) for t in said(got[2, "c", part])] == [f"n{i:02}" for i in range(25)]
+    assert chat_views.speaker_views(spark.createDataFrame([], schema)).count() == 0
+
+
 # ---- domain scores
 
 
