@@ -13,6 +13,7 @@ whether the document itself is in the target.
 The counts can outgrow any machine, so they are never in one place:
 
 1. Documents are packed into batches, as word numbers with a list of word keys.
+   Only their ids are then looked up among the target documents, not their texts.
 2. Each batch asks for the counts of its distinct words and pairs, with its own
    counts of them. The keys are cut into ranges, and each range is summed up on
    its own. A word that is everywhere is asked for once per batch.
@@ -68,24 +69,27 @@ def _numbers(planes: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
-def _packed(docs: list[tuple[str, int]], found: list[np.ndarray]) -> pd.DataFrame:
+def _packed(docs: list[str], found: list[np.ndarray]) -> pd.DataFrame:
     """One batch as a row; frequent words get small numbers."""
-    lengths = np.array([len(f) for f in found], np.int64)
-    wanted = np.array([mark for _, mark in docs], np.int64)
     words, at, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(order), np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
     return pd.DataFrame({
-        "ids": [[doc for doc, _ in docs]], "lengths": [lengths.tobytes()], "wanted": [wanted.tobytes()],
+        "ids": [docs], "lengths": [[len(f) for f in found]],
         "words": [words[order].tobytes()], "text": [zlib.compress(_planes(rank[at]), 1)],
-        "total": [int(lengths.sum())], "target": [int(lengths @ wanted)],
     })
 
 
-def _unpacked(lengths: bytes, wanted: bytes, words: bytes, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(lengths, wanted, keys)``: the keys of all pairs, then those of all words, then a start for each text that has words."""
-    lengths, wanted = np.frombuffer(lengths, np.int64), np.frombuffer(wanted, np.int64)
+def _unpacked(lengths: np.ndarray, places: np.ndarray | None, words: bytes, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(lengths, wanted, keys)``: the keys of all pairs, then those of all words, then a start for each text that has words.
+
+    ``places`` are those of the target documents in the batch; ``wanted`` is 1 there.
+    """
+    lengths = np.asarray(lengths, np.int64)
+    wanted = np.zeros_like(lengths)
+    if places is not None:
+        wanted[np.asarray(places, np.int64)] = 1
     second = np.frombuffer(words, np.uint64)[_numbers(zlib.decompress(text), np.uint32)]
     first, begins = np.roll(second, 1), (np.cumsum(lengths) - lengths)[lengths > 0]
     first[begins] = START
@@ -117,28 +121,31 @@ def domain_scores(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text
     ``targets`` holds the ``key`` of each document of the target domain. Losses
     are means per word; a null or blank text has 0 words and null losses.
     """
-    texts = docs.select(F.col(key).alias("doc_id"), text_or_empty(text).alias("text"))
-    chosen = staged(targets.select(F.col(key).alias("doc_id")).distinct().withColumn("wanted", F.lit(1)), "targets")
-    marks = staged(texts.select("doc_id").distinct().join(chosen, "doc_id"), "target-documents")
-    marked = texts.join(marks, "doc_id", "left").select(F.col("doc_id").cast("string"), "text", F.coalesce("wanted", F.lit(0)).alias("wanted"))
+    texts = docs.select(F.col(key).cast("string").alias("doc_id"), text_or_empty(text).alias("text"))
 
     def pack(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, rows, found, size = WordKeys(), [], [], 0
         for part in parts:
-            for doc, body, mark in zip(part["doc_id"], part["text"], part["wanted"]):
+            for doc, body in zip(part["doc_id"], part["text"]):
                 words = body.lower().split()
-                rows.append((doc, mark))
+                rows.append(doc)
                 found.append(np.fromiter(map(keys.__getitem__, words), np.uint64, len(words)))
-                size += len(words)
+                size += max(len(words), 1)
                 if size >= batch_words:
                     yield _packed(rows, found)
                     rows, found, size = [], [], 0
         if rows:
             yield _packed(rows, found)
 
-    packed = marked.mapInPandas(pack, "ids array<string>, lengths binary, wanted binary, words binary, text binary, total bigint, target bigint")
+    packed = texts.mapInPandas(pack, "ids array<string>, lengths array<bigint>, words binary, text binary")
     batches = staged(packed.withColumn("batch", F.expr("uuid()")), "word-batches")
-    sums = [int(n or 0) for n in batches.agg(F.sum("target"), F.sum("total")).first()]
+    chosen = staged(targets.select(F.col(key).cast("string").alias("id")).distinct(), "targets")
+    members = batches.select("batch", F.posexplode(F.arrays_zip(F.col("ids").alias("id"), F.col("lengths").alias("n"))).alias("at", "doc"))
+    members = members.select("batch", "at", "doc.id", "doc.n").join(chosen, "id")
+    marks = staged(members.groupBy("batch").agg(F.collect_list("at").alias("places"), F.sum("n").alias("target")), "target-documents")
+    total = batches.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, n: a + n)))
+    sums = [int(df.first()[0] or 0) for df in (marks.agg(F.sum("target")), total)]
+    batches = batches.join(marks.select("batch", "places"), "batch", "left")
     bits = max(RANGES, sums[1] // RANGE_WORDS).bit_length() - 1
 
     def ask(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,7 +178,7 @@ def domain_scores(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text
                 out[column] = [_planes(c) for c in np.split(summed[at], ends)]
             yield pd.DataFrame(out)
 
-    asked = batches.select("batch", "lengths", "wanted", "words", "text").mapInPandas(ask, "batch string, range int, keys binary, target binary, total binary")
+    asked = batches.select("batch", "lengths", "places", "words", "text").mapInPandas(ask, "batch string, range int, keys binary, target binary, total binary")
     asked = asked.repartition("range").sortWithinPartitions("range")
     answers = staged(asked.mapInPandas(answer, "batch string, range int, words bigint, target binary, total binary"), "word-counts")
     # The start counts as a word here and stands for those never seen.
@@ -179,17 +186,17 @@ def domain_scores(docs: DataFrame, targets: DataFrame, key: str = "doc_id", text
 
     def score(batch: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         row, counts = batch.iloc[0], counts.sort_values("range")
-        lengths, wanted, keys = _unpacked(row["lengths"], row["wanted"], row["words"], row["text"])
+        lengths, wanted, keys = _unpacked(row["lengths"], row["places"], row["words"], row["text"])
         out = pd.DataFrame({"doc_id": row["ids"], "n_words": lengths, "target_loss": np.nan, "corpus_loss": np.nan})
         if len(keys):
             both = [np.concatenate([_numbers(c, np.int64) for c in counts[column]]) for column in ("target", "total")]
             out.loc[lengths > 0, ["target_loss", "corpus_loss"]] = np.transpose(_losses(lengths, wanted, keys, both, sums, size))
         return out
 
-    asking = batches.select("batch", "ids", "lengths", "wanted", "words", "text").groupBy("batch")
+    asking = batches.select("batch", "ids", "lengths", "places", "words", "text").groupBy("batch")
     scored = asking.cogroup(answers.select("batch", "range", "target", "total").groupBy("batch"))
     scored = scored.applyInPandas(score, "doc_id string, n_words bigint, target_loss double, corpus_loss double")
-    id_type = texts.schema["doc_id"].dataType
+    id_type = docs.schema[key].dataType
     return scored.select(
         F.col("doc_id").cast(id_type).alias(key), "n_words", "target_loss", "corpus_loss", (F.col("target_loss") - F.col("corpus_loss")).alias("score")
     )

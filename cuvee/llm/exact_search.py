@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from cuvee.llm.tables import read
 
-# Rows of a block of candidates and of queries: what one task holds at a time.
+# Rows of a block of candidates and of queries: what one task holds at a time. Each candidate
+# is sent once per block of queries, so larger blocks move less.
 CANDIDATE_BLOCK = 16384
-QUERY_BLOCK = 2048
+QUERY_BLOCK = 32768
 TOP_K = 20
 
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from cuvee.llm.tables import free_name, read, text_or_empty
 from cuvee.session import staged
 
-# A line on more than this share of a host's pages is boilerplate. Lines that whole sites
-# repeat can be on as few as 2 % of the pages, so the limit lies well below that.
-MAX_RATIO = 0.01
-# A line must be on this many pages of the host, so that small sites keep theirs.
-MIN_PAGES = 5
+# A line that is surely on more than this share of a host's pages is boilerplate. Lines that
+# whole sites repeat can be on as few as 2 % of the pages, so the limit lies well below that.
+MAX_RATIO = 0.005
+# So many standard deviations a count must lie above its expected value to be no chance.
+CERTAINTY = 4.0
 
 
 def _line_key(line: Column) -> Column:
@@ -29,13 +29,22 @@ def _line_key(line: Column) -> Column:
     return F.when(t == "", F.lit(0).cast("bigint")).otherwise(F.xxhash64(t))
 
 
+def page_limit(pages: Column, max_ratio: float = MAX_RATIO) -> Column:
+    """A line on more pages of a host than this is boilerplate, for a host of any size.
+
+    It is the count that a line with a true share of ``max_ratio`` hardly ever
+    exceeds, plus one page, as a line on a single page repeats nothing. The
+    share it stands for falls from 2 of 3 pages to ``max_ratio`` on huge hosts.
+    """
+    expected = max_ratio * pages
+    return 1 + expected + CERTAINTY * F.sqrt(expected)
+
+
 def _words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\S+"))
 
 
-def boilerplate_lines(
-    df: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
-) -> DataFrame:
+def boilerplate_lines(df: DataFrame, host: str = "source", text: str = "text", max_ratio: float = MAX_RATIO) -> DataFrame:
     """``(host, lines)``: per host, the keys of its boilerplate lines.
 
     Pages with the same text count once: what only copies of one page share is
@@ -49,12 +58,11 @@ def boilerplate_lines(
     )
     totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     lines = pages.select("host", "page", F.explode(F.transform("text", _line_key)).alias("line")).where("line <> 0").distinct()
-    counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages)
+    counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     counts = counts.withColumnRenamed("host", "line_host")
     common = counts.join(totals, F.col("line_host").eqNullSafe(F.col("host")))
-    return (
-        common.where(F.col("n") > max_ratio * F.col("pages")).groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines"))
-    )
+    common = common.where(F.col("n") > page_limit(F.col("pages"), max_ratio))
+    return common.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
 def drop_boilerplate(
@@ -62,7 +70,6 @@ def drop_boilerplate(
     host: str = "source",
     text: str = "text",
     max_ratio: float = MAX_RATIO,
-    min_pages: int = MIN_PAGES,
     dropped: str | None = None,
 ) -> DataFrame:
     """``df`` with boilerplate lines removed from ``text``; every row and column stays.
@@ -71,7 +78,7 @@ def drop_boilerplate(
     blank lines stay, and so do pages that are mostly boilerplate. ``dropped`` names a column for the number of removed
     lines. The texts move only if the boilerplate table outgrows a broadcast.
     """
-    found = staged(boilerplate_lines(df, host, text, max_ratio, min_pages), "boilerplate")
+    found = staged(boilerplate_lines(df, host, text, max_ratio), "boilerplate")
     h, lines = free_name(df, "boilerplate_host"), free_name(df, "boilerplate_lines")
     joined = df.join(found.select(F.col("host").alias(h), F.col("lines").alias(lines)), df[host].eqNullSafe(F.col(h)), "left")
     rest, cut = free_name(df, "boilerplate_rest"), free_name(df, "boilerplate_cut")

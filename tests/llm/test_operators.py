@@ -119,6 +119,21 @@ def test_lines_on_few_pages_of_a_large_site_go(spark):
     assert {r["doc_id"]: r["text"] for r in clean.collect()} == {i: t.replace("\nsee also", "") for i, t, _ in rows}
 
 
+def test_boilerplate_matches_brute_force_on_sites_of_any_size(spark):
+    rng, rows = random.Random(21), []
+    for size in (1, 2, 3, 50, 500, 5000):
+        shares = [0.002, 0.008, 0.02, 0.1, 0.7]
+        for i in range(size):
+            lines = [f"own {size} {i} {' '.join(words(rng, 8))}", *(f"shared {s}" for s in shares if rng.random() < s)]
+            rows.append((len(rows), "\n".join(lines), f"site{size}"))
+    clean = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    pages, held = Counter(site for *_, site in rows), Counter((site, line) for _, text, site in rows for line in text.split("\n"))
+    gone = {(site, line) for (site, line), n in held.items() if n > 1 + 0.005 * pages[site] + 4 * (0.005 * pages[site]) ** 0.5}
+    assert {i: "\n".join(x for x in t.split("\n") if (s, x) not in gone) for i, t, s in rows} == clean
+    assert {line for site, line in gone if site == "site5000"} == {"shared 0.02", "shared 0.1", "shared 0.7"}
+    assert all(n > 1 for key, n in held.items() if key in gone)
+
+
 def test_near_copies_keep_their_text(spark):
     rng = random.Random(13)
     shared = [" ".join(words(rng, 12)) for _ in range(8)]
