@@ -11,6 +11,7 @@ uses; the keyword arguments change them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuvee.functions import tags as tg
 from cuvee.functions import text as tx
@@ -25,9 +26,11 @@ from cuvee.plans import name_counts as nc
 from cuvee.plans import publish as pb
 from cuvee.plans import reports as rp
 from cuvee.plans import resume as rs
+from cuvee.plans import suggestions as sg
 from cuvee.plans import tags as tp
 from cuvee.plans import updates as up
-from cuvee.session import run_dir
+from cuvee.plans import versions as vs
+from cuvee.session import run_dir, staged
 from cuvee.sources import snapshots as snap
 from cuvee.sources.catalog import check_unique_key, load, load_wine
 
@@ -428,6 +431,33 @@ def refresh_after_updates(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(path)
 
 
+def catalogue_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each entry's source values, with the time it held."""
+    return vs.catalogue_versions(load_wine(spark, root), load(spark, root, "wine_updates"))
+
+
+def export_search_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What a search index must add, replace or remove once the feed is merged and labels and tags are refilled."""
+    return vs.search_changes(load_wine(spark, root), load(spark, root, "wine_updates"), *_vocab_tables(spark, root))
+
+
+# ---- values found in the catalogue itself -----------------------------------
+
+
+def fill_missing_producers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A producer for each row without one whose name begins with a known one; publishes the catalogue with them."""
+    wine = load_wine(spark, root)
+    found = staged(sg.missing_producers(wine), "missing-producers")
+    changes = found.select("id", F.col("winery_name").alias("after"))
+    pb.apply_and_publish(wine, changes, "winery_name", _out(spark, out, "fill_missing_producers"))
+    return found
+
+
+def suggest_synonyms(spark: SparkSession, root: str) -> DataFrame:
+    """A canonical tag for each unmapped tag, judged by the wines that have both."""
+    return sg.suggest_synonyms(load_wine(spark, root), *_vocab_tables(spark, root))
+
+
 # ---- resumable fills --------------------------------------------------------
 
 LABEL_CHANGE_SCHEMA = "id bigint, after string"
