@@ -458,6 +458,11 @@ def suggest_synonyms(spark: SparkSession, root: str) -> DataFrame:
     return sg.suggest_synonyms(load_wine(spark, root), *_vocab_tables(spark, root))
 
 
+def suggest_missing_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Three food tags for every wine without any, and for tagged wines held out to judge them."""
+    return sg.suggest_tags(load_wine(spark, root), *_vocab_tables(spark, root))
+
+
 # ---- resumable fills --------------------------------------------------------
 
 LABEL_CHANGE_SCHEMA = "id bigint, after string"

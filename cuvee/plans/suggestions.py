@@ -1,14 +1,22 @@
-"""Values the catalogue lacks, found in what it holds: producers, and synonyms for unmapped tags."""
+"""Values the catalogue lacks, found in what it holds: producers, food tags, and synonyms for unmapped tags."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuvee.functions import tags as tg
 from cuvee.functions import text as tx
+from cuvee.plans import tags as tp
 from cuvee.session import staged
 
+# Tags suggested per wine.
+SUGGESTED = 3
+# A word's tag rates are mixed with those of so many average wines, so rare words say little.
+PRIOR_WINES = 20.0
+# So many standard errors are taken off a rate, or words would win by chance.
+CAUTION = 2.0
+
 
 def known_producers(wine: DataFrame) -> DataFrame:
     """``(key, producer)``: each folded producer name with its most frequent spelling, ties to the last.
@@ -64,3 +72,47 @@ def suggest_synonyms(wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame
     scored = shared.withColumn("similarity", F.col("n_both") / (F.col("n_wines") + F.col("n_target") - F.col("n_both")))
     best = F.max_by(F.struct("target", "n_wines", "n_both", "similarity"), F.struct("similarity", -F.col("seq"))).alias("best")
     return scored.groupBy("tag_key").agg(best).select("tag_key", "best.*")
+
+
+def tags_by_word(tagged: DataFrame) -> DataFrame:
+    """``(word, score, tags)``: for each word of ``tagged`` wines the tags that most surely go with it, best first.
+
+    ``tagged`` holds ``words`` and ``tags`` of each wine; the word '' stands for
+    all wines. ``score`` is the number of these tags that a wine with the word
+    has at least, as far as the counts can tell.
+    """
+    rows = tagged.select(F.array_append("words", F.lit("")).alias("words"), "tags")
+    held = rows.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    pairs = rows.select("words", F.explode("tags").alias("tag")).select(F.explode("words").alias("word"), "tag")
+    pairs = staged(pairs.groupBy("word", F.lower("tag").alias("key")).agg(F.count(F.lit(1)).alias("n_both"), F.min("tag").alias("tag")), "word-tags")
+    overall = pairs.where("word = ''").select("key", (F.col("n_both") / max(tagged.count(), 1)).alias("usual"))
+    size = F.col("n") + PRIOR_WINES
+    rated = pairs.join(held, "word").join(overall, "key").withColumn("rate", (F.col("n_both") + PRIOR_WINES * F.col("usual")) / size)
+    rated = rated.withColumn("least", F.col("rate") - CAUTION * F.sqrt(F.col("rate") * (1 - F.col("rate")) / size))
+    best_first = Window.partitionBy("word").orderBy(F.desc("least"), "key")
+    top = rated.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= SUGGESTED)
+    return top.groupBy("word").agg(F.sum("least").alias("score"), F.sort_array(F.collect_list(F.struct("rank", "tag")))["tag"].alias("tags"))
+
+
+def suggest_tags(wine: DataFrame, synonyms: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """``(id, tags)``: food tags for every wine without any, learned from the names of tagged wines.
+
+    A wine gets the tags of that word of its names which tells most, or those
+    of wines in general if no word tells more. Tagged wines whose id is
+    divisible by 5 are not learned from; they get suggestions too, so that
+    these can be compared with their own tags.
+    """
+    names = F.lower(tx.norm(F.concat_ws(" ", "winery_name", "name", "ws_name")))
+    words = F.array_distinct(F.filter(F.split(names, " "), lambda w: w != "")).alias("words")
+    lists = tp.merged(wine, synonyms, exclusions, keep=("winery_name", "name", "ws_name")).select("id", words, "tags")
+    lists = staged(lists, "tagged-wines")
+    told = staged(tags_by_word(lists.where("size(tags) > 0 and id % 5 <> 0")), "tags-by-word")
+    general = told.where("word = ''").first()
+    usual, bar = (general["tags"], general["score"]) if general else ([], 0.0)
+
+    asking = lists.where("size(tags) = 0 or id % 5 = 0").select("id", "words")
+    telling = told.where((F.col("score") > bar) & (F.size("tags") == len(usual)) & (F.col("word") != ""))
+    found = asking.select("id", F.explode("words").alias("word")).join(telling, "word")
+    best = found.groupBy("id").agg(F.max_by("tags", F.struct("score", "word")).alias("best"))
+    default = F.array(*map(F.lit, usual)).cast("array<string>")
+    return asking.select("id").join(best, "id", "left").select("id", F.coalesce("best", default).alias("tags"))

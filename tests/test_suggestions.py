@@ -1,4 +1,4 @@
-"""Producers and synonyms found in the catalogue, against plain loops. Rows with names like 'Château' are made up for the tests."""
+"""Producers, tags and synonyms found in the catalogue, against plain loops and held-out wines. Rows with names like 'Château' are made up for the tests."""
 
 from __future__ import annotations
 
@@ -80,3 +80,36 @@ def test_synonyms_are_suggested_by_shared_wines(spark, folder):
             want.add((t, name, len(wines), both, similarity))
     got = [tuple(r) for r in sg.suggest_synonyms(wine, synonyms, exclusions).collect()]
     assert len(got) == len(want) and set(got) == want and want
+
+
+def share_found(suggested, own):
+    """The share of suggested tags that the wines hold, and that of the tags most common among those learned from."""
+    common = Counter(t.lower() for i, tags in own.items() if i % 5 for t in tags).most_common(3)
+    held = {i: {t.lower() for t in tags} for i, tags in own.items() if tags and i % 5 == 0}
+    hits = sum(t.lower() in tags for i, tags in held.items() for t in suggested[i])
+    return hits / 3 / len(held), sum(t in tags for tags in held.values() for t, _ in common) / 3 / len(held)
+
+
+def test_suggested_tags_are_as_good_as_the_most_common_ones(spark):
+    root = sf_dir("sf0.01")
+    wine, *vocabulary = (load(spark, root, t) for t in ("wine", "pairing_synonyms", "pairing_exclusions"))
+    own = {r["id"]: r["tags"] for r in cmd.merge_tags(spark, root).select("id", "tags").collect()}
+    rows = sg.suggest_tags(wine, *vocabulary).collect()
+    suggested = {r["id"]: r["tags"] for r in rows}
+    assert len(rows) == len(suggested) and set(suggested) == {i for i, tags in own.items() if not tags or i % 5 == 0}
+    learned = {t for i, tags in own.items() if i % 5 for t in tags}
+    assert all(len({t.lower() for t in tags}) == 3 and learned.issuperset(tags) for tags in suggested.values())
+    ours, common = share_found(suggested, own)
+    assert ours >= 0.97 * common
+
+
+def test_words_that_tell_the_tags_are_learned(spark):
+    kinds = {"rouge": "beef, lamb, game", "blanc": "fish, crab, oyster", "doux": "cake, fruit, nuts"}
+    names = [[*kinds][i % 7 % 3] for i in range(1500)]
+    tags = [None if i % 11 == 0 else kinds[n] for i, n in enumerate(names)]
+    wine = spark.createDataFrame([(i, "W", f"{n} {i}", *[None] * 4, t, None, None) for i, (n, t) in enumerate(zip(names, tags))], WINE_SCHEMA)
+    vocabulary = [load(spark, sf_dir("sf0.001"), t).limit(0) for t in ("pairing_synonyms", "pairing_exclusions")]
+    got = {r["id"]: r["tags"] for r in sg.suggest_tags(wine, *vocabulary).collect()}
+    assert all(set(got[i]) == set(kinds[names[i]].split(", ")) for i in range(0, 1500, 11))
+    untagged = sg.suggest_tags(wine.where("id % 11 = 0"), *vocabulary).collect()
+    assert len(untagged) == 137 and all(r["tags"] == [] for r in untagged)
