@@ -96,18 +96,22 @@ def _placed(key: Column, third: Column, n: Column) -> Column:
     return F.struct(n.alias("n"), key.alias("key"), _checksum(key).alias("check"), *cells)
 
 
-def _sketch(digests: Column, cells: Column) -> Column:
+def _sketch(digests: Column, cells: Column, less: Column | None = None) -> Column:
+    """The sketch of ``digests``, with those of ``less`` subtracted in the same pass."""
     third = _third(cells)
 
     def fill(placed: Column, t: int) -> Column:
         def add(cell: Column, x: Column) -> Column:
-            return _cell(cell["n"] + 1, cell["key"].bitwiseXOR(x["key"]), cell["check"].bitwiseXOR(x["check"]))
+            return _cell(cell["n"] + x["n"], cell["key"].bitwiseXOR(x["key"]), cell["check"].bitwiseXOR(x["check"]))
 
         empty = _cell(F.lit(0), F.lit(0), F.lit(0))
         own = F.sequence(third * t, third * (t + 1) - 1)
         return F.transform(own, lambda i: F.aggregate(F.filter(placed, lambda x: x[f"at{t}"] == i), empty, add))
 
-    return _let(F.transform(digests, lambda x: _placed(x, third, F.lit(1))), lambda p: F.concat(*[fill(p, t) for t in range(3)]))
+    placed = F.transform(digests, lambda x: _placed(x, third, F.lit(1)))
+    if less is not None:
+        placed = F.concat(placed, F.transform(less, lambda x: _placed(x, third, F.lit(-1))))
+    return _let(placed, lambda p: F.concat(*[fill(p, t) for t in range(3)]))
 
 
 def _written(cells: Column) -> Column:
@@ -189,7 +193,7 @@ def _block_difference(block: Column) -> Column:
 
     def attempt(done: Column, k: Column) -> Column:
         cells = (3 * F.ceil((F.size(block["a"]) + F.size(block["b"])) * F.pow(F.lit(2), k) * 2 / 3) + 3).cast("int")
-        found = _let(cells, lambda m: _let(_less(_sketch(block["a"], m), _sketch(block["b"], m)), _peel))
+        found = _let(cells, lambda m: _let(_sketch(block["a"], m, less=block["b"]), _peel))
         return F.when(done.isNotNull(), done).otherwise(found)
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(ATTEMPTS - 1)), F.lit(None).cast("int"), attempt)
