@@ -144,6 +144,10 @@ def test_a_name_held_by_a_third_of_the_rows_is_split(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_near_duplicate_rows_are_not_sent_through_the_driver(spark):
+    assert "Broadcast" not in _plan(cmd.near_duplicate_labels(spark, sf_dir("sf0.001")))
+
+
 def test_row_local_jobs_do_not_shuffle_a_many_file_table(spark, tmp_path):
     from cuvee.sources.catalog import load
 
