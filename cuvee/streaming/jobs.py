@@ -215,9 +215,10 @@ def current_labels(revisions: DataFrame, start_id: int = 0) -> DataFrame:
     whichever row that revision is about: clocks may disagree on which row of
     a name came first.
     """
-    repeated = revisions.where("rev = 2").select(F.col("name").alias("__repeated")).distinct()
-    revisions = revisions.join(repeated, (F.col("rev") == 1) & (F.col("name") == F.col("__repeated")), "left_anti")
-    latest = revisions.groupBy("id").agg(F.max_by(F.struct("source", "after"), "rev").alias("r"))
+    repeated = revisions.where("rev = 2").select("name").distinct()
+    # Only labels that are names are looked up: the other rows hold no name, and would all meet in one task.
+    unique = revisions.where("rev = 1").join(repeated, "name", "left_anti").select(revisions.columns)
+    latest = revisions.where("rev <> 1").unionByName(unique).groupBy("id").agg(F.max_by(F.struct("source", "after"), "rev").alias("r"))
     return latest.where(F.col("id") > start_id).select("id", F.col("r.source").alias("source"), F.col("r.after").alias("after"))
 
 

@@ -116,3 +116,10 @@ def test_unique_label_is_given_up_when_the_name_repeats_on_another_row(spark):
         jobs.REBUILD_OUT,
     )
     assert {(r["id"], r["after"]) for r in jobs.current_labels(revisions).collect()} == {(10, "A Echo"), (11, "B Echo")}
+
+
+def test_only_labels_that_are_names_are_looked_up_among_repeated_names(spark):
+    rows = "id", "if(id % 2 = 0, 'dup', 'ws_name') source", "'label' after", "cast(id % 3 as int) rev", "if(id % 3 = 0, null, string(id)) name"
+    plan = jobs.current_labels(spark.range(100).selectExpr(*rows))._jdf.queryExecution().executedPlan().toString()
+    lookups = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert lookups and not any("% 3" in line or "rev" in line for line in lookups)
