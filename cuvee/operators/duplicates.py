@@ -141,14 +141,17 @@ def flag_duplicates(
 ) -> DataFrame:
     """Add ``flag_col``: true exactly when the value of ``c`` is a key of ``dups``.
 
-    NULL and '' are never duplicates. The flag is never NULL.
+    NULL and '' are never duplicates. The flag is never NULL. Rows without a
+    value stay out of the join, in which they would all meet in one task.
     """
     dup_key_col = dup_key_col or c
     d = _lookup(dups.select(F.col(dup_key_col).alias("__dup_key"), F.lit(True).alias("__is_dup")))
-    joined = df.join(d, value_key(c, key, collation) == F.col("__dup_key"), "left")
-    return joined.withColumn(flag_col, F.coalesce(F.col("__is_dup"), F.lit(False))).drop(
+    has_value = F.coalesce(F.col(c) != F.lit(""), F.lit(False))
+    joined = df.where(has_value).join(d, value_key(c, key, collation) == F.col("__dup_key"), "left")
+    flagged = joined.withColumn(flag_col, F.coalesce(F.col("__is_dup"), F.lit(False))).drop(
         "__dup_key", "__is_dup"
     )
+    return flagged.unionByName(df.where(~has_value).withColumn(flag_col, F.lit(False)))
 
 
 def flag_groups(

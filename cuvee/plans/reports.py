@@ -118,8 +118,8 @@ def duplicate_rate_by_winery(wine: DataFrame) -> DataFrame:
     """Per raw producer: rows, duplicate-group members, rows with repeated names, soft-deleted rows."""
     groups = dup.duplicate_groups(wine)
     names = dup.duplicate_values(wine, "ws_name", key_col="__name_key")
-    in_group = dup.flag_groups(wine, groups, flag_col="__in_group")
-    flagged = dup.flag_duplicates(in_group, names, "ws_name", "__dup_name", dup_key_col="__name_key")
+    named = dup.flag_duplicates(wine, names, "ws_name", "__dup_name", dup_key_col="__name_key")
+    flagged = dup.flag_groups(named, groups, flag_col="__in_group")
     return flagged.groupBy("winery_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("__in_group")).alias("n_group_rows"),

@@ -144,6 +144,20 @@ def test_a_name_held_by_a_third_of_the_rows_is_split(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_rows_without_a_value_are_flagged_where_they_are(spark):
+    from cuvee.operators import duplicates as dp
+
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "case id % 4 when 0 then 'twice' when 1 then '' end ws_name")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flagged = dp.flag_duplicates(rows, dp.duplicate_values(rows)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(flagged) == 4000 and all(r["ws_name_dup"] == (r["ws_name"] == "twice") for r in flagged)
+    assert len({r["task"] for r in flagged if not r["ws_name"]}) == 8
+
+
 def test_near_duplicate_rows_are_not_sent_through_the_driver(spark):
     assert "Broadcast" not in _plan(cmd.near_duplicate_labels(spark, sf_dir("sf0.001")))
 
