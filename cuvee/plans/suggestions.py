@@ -84,7 +84,9 @@ def tags_by_word(tagged: DataFrame) -> DataFrame:
     rows = tagged.select(F.array_append("words", F.lit("")).alias("words"), "tags")
     held = rows.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     pairs = rows.select("words", F.explode("tags").alias("tag")).select(F.explode("words").alias("word"), "tag")
-    pairs = staged(pairs.groupBy("word", F.lower("tag").alias("key")).agg(F.count(F.lit(1)).alias("n_both"), F.min("tag").alias("tag")), "word-tags")
+    # Counted per spelling first, which needs no sort: Spark sorts all rows to find the least of some texts.
+    spelled = pairs.groupBy("word", "tag").agg(F.count(F.lit(1)).alias("n"))
+    pairs = staged(spelled.groupBy("word", F.lower("tag").alias("key")).agg(F.sum("n").alias("n_both"), F.min("tag").alias("tag")), "word-tags")
     overall = pairs.where("word = ''").select("key", (F.col("n_both") / max(tagged.count(), 1)).alias("usual"))
     size = F.col("n") + PRIOR_WINES
     rated = pairs.join(held, "word").join(overall, "key").withColumn("rate", (F.col("n_both") + PRIOR_WINES * F.col("usual")) / size)

@@ -113,3 +113,12 @@ def test_words_that_tell_the_tags_are_learned(spark):
     assert all(set(got[i]) == set(kinds[names[i]].split(", ")) for i in range(0, 1500, 11))
     untagged = sg.suggest_tags(wine.where("id % 11 = 0"), *vocabulary).collect()
     assert len(untagged) == 137 and all(r["tags"] == [] for r in untagged)
+
+
+def test_words_and_tags_are_counted_without_a_sort(spark, monkeypatch):
+    plans, staged = [], sg.staged
+    monkeypatch.setattr(sg, "staged", lambda df, job: plans.append(df._jdf.queryExecution().executedPlan().toString()) or staged(df, job))
+    tagged = spark.createDataFrame([(["red", "brut"], ["Beef", "Fish"]), (["red"], ["beef"])], "words array<string>, tags array<string>")
+    told = {r["word"]: r["tags"] for r in sg.tags_by_word(tagged).collect()}
+    assert told["red"][0] == "Beef"
+    assert [line for line in plans[0].splitlines() if "Aggregate" in line][-1].strip(" +-:").startswith("HashAggregate")
