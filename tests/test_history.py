@@ -84,6 +84,16 @@ def test_merged_duplicates(spark):
     assert sorted(map(tuple, ids.collect())) == [(3, 3), (5, 3), (9, 9)]
 
 
+def test_rows_in_no_cluster_are_merged_without_grouping(spark):
+    wine = load_wine(spark, sf_dir("sf0.001"))
+    vocab = tg.load_vocabulary(spark.createDataFrame([], SYNONYMS_SCHEMA), spark.createDataFrame([], EXCLUSIONS_SCHEMA))
+    plan = mt.merge_duplicates(wine, vocab)[0]._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    grouped, single = (plan.children().apply(i).toString() for i in range(2))
+    assert "Aggregate" in grouped
+    assert "Aggregate" not in single and "Join" not in single
+
+
 def test_enrich_continues_from_the_command_line(spark, tmp_path):
     root, progress = sf_dir("sf0.001"), str(tmp_path / "progress")
     want = spark_rows(cmd.enrich_catalogue(spark, root))
