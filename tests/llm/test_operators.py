@@ -183,6 +183,13 @@ def test_bpe_equals_the_library_and_round_trips(spark, odd_docs):
         assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_only_repeated_words_are_remembered():
+    own = WordIds(vocabulary("word_bpe_49k.json"), memo=2)
+    first = own.encode("once twice, Twice, once more twice,")
+    assert sorted(own.chunks) == ["once", "twice,"] and len(own.words) <= 2
+    assert own.encode("a b a b c a b c once twice, Twice, once more twice,").endswith(first) and len(own.chunks) <= 2
+
+
 def test_packing_places_every_token_once(spark, odd_docs):
     library, own = Tokenizer.from_str(vocabulary("word_bpe_49k.json")), WordIds(vocabulary("word_bpe_49k.json"))
     rng = random.Random(4)
