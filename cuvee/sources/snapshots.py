@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from cuvee.sources.ranges import by_ranges
 
 MARKERS = "_published"
+# Catalogue tables take about a third less space than with Spark's default.
+COMPRESSION = "zstd"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,7 +73,7 @@ def write_snapshot(
         # A local sort, no shuffle: row groups get narrow key statistics, so
         # later key-range reads skip most of them.
         out = out.sortWithinPartitions(sort_by)
-    out.write.mode("errorifexists").parquet(path)
+    out.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     if obs is not None:
         observed = dict(obs.get)
     if check is not None:
@@ -128,7 +130,7 @@ def write_and_publish(
 
 def write_table(df: DataFrame, path: str) -> str:
     """Write a side table (quarantine, change log) in one atomic Spark job."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return path
 
 

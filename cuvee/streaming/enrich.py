@@ -2,10 +2,12 @@
 
 One streaming query reads both sources, so a checkpoint covers the progress in
 both. Each micro-batch is stored once in an arrival log. At a fixed interval the
-next snapshot is published: ids with news since the last one are merged and
-filled again from their own row and winning change, and all other rows are taken
-over. The state per id is thus kept in tables on shared storage: the row as it
-arrived, if it has, and the change that wins so far, which may have come first.
+next snapshot is published: every row that has arrived is merged with the winning
+change of its id and filled. The state per id is thus kept in tables on shared
+storage: the row as it arrived, if it has, and the change that wins so far, which
+may have come first. Rows without news are filled again too. That takes more
+computing than taking over their last values, but so each snapshot moves a row only
+once, straight to the file of its id range.
 
 A snapshot is named after the last micro-batch in it. A run that stopped between
 storing a batch and publishing it does the missing part when it starts again.
@@ -23,7 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuvee.plans import publish as pb
 from cuvee.plans import updates as up
-from cuvee.session import staged
 from cuvee.sources import snapshots as snap
 from cuvee.sources.catalog import UPDATES_SCHEMA, WINE_COLUMNS, WINE_SCHEMA
 from cuvee.streaming import jobs
@@ -67,7 +68,7 @@ class EnrichedCatalogue:
         if last >= epoch:
             return
         before = snap.current_version(self.spark, self.root)
-        rows, changes = self._arrived("row", last, epoch), self._arrived("change", last, epoch)
+        changes = self._arrived("change", last, epoch)
         self._quarantine(changes, epoch)
 
         version = f"v{epoch:020d}-{uuid.uuid4().hex[:8]}"
@@ -77,15 +78,11 @@ class EnrichedCatalogue:
         winners = winners.withColumn("received_at", F.lit(None).cast("timestamp")).select(UPDATES_SCHEMA.names)
         winners = self.spark.read.parquet(snap.write_table(winners, f"{self.winners}/{version}"))
 
-        news = staged(rows.select("id").union(up.valid(changes).select("id")).distinct(), "touched-ids")
-        own = self._arrived("row", -1, epoch).join(news, "id", "left_semi")
-        merged = up.merge(own, winners.join(news, "id", "left_semi"))
+        own = self._arrived("row", -1, epoch).where("id is not null")
+        merged = up.merge_by_ranges(own, winners, pb.id_bounds(own, winners))
         table = pb.enriched(merged, *self.vocabulary).select(WINE_COLUMNS)
-        if before:
-            old = self.spark.read.parquet(before)
-            table = old.join(news, "id", "left_anti").select(WINE_COLUMNS).unionByName(table)
-        bounds = pb.id_bounds(*([old, news] if before else [news]))
-        path, _ = snap.write_snapshot(table, self.root, version=version, bounds=bounds)
+        # The merge has put the rows into id ranges and in order.
+        path, _ = snap.write_snapshot(table, self.root, version=version, sort_by=None)
         snap.publish(self.spark, self.root, path)
 
 

@@ -31,6 +31,7 @@ from cuvee.functions import tags as tg
 from cuvee.functions import text as tx
 from cuvee.plans import updates as up
 from cuvee.sources.catalog import SOURCE_COLUMNS, UPDATES_SCHEMA, WINE_COLUMNS, WINE_SCHEMA
+from cuvee.sources.snapshots import COMPRESSION
 
 
 def wine_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -122,7 +123,8 @@ def committed_epochs(spark: SparkSession, table_dir: str, epoch: int | None = No
 def store_epoch(batch: DataFrame, table_dir: str, epoch: int) -> None:
     """Store a micro-batch in a folder of its own, unless an earlier attempt has done so."""
     if not committed_epochs(batch.sparkSession, table_dir, epoch):
-        batch.write.mode("errorifexists").parquet(f"{table_dir}/epoch={epoch:020d}-{uuid.uuid4().hex[:12]}")
+        path = f"{table_dir}/epoch={epoch:020d}-{uuid.uuid4().hex[:12]}"
+        batch.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
 
 
 def to_table_per_batch(df: DataFrame, table_dir: str, checkpoint_dir: str, output_mode: str = "update") -> StreamingQuery:
