@@ -36,6 +36,10 @@ MAX_HASHES = 160
 BLOCK = 1024
 # Columns of the membership matrix that are held at a time.
 COLUMNS = 8192
+# Bits for each id in the bitmap that tells which texts a join may need, bits in one row of it, and rows at most (128 MB).
+BITS = 32
+MAP_BITS = 8 * 4096
+MAX_MAPS = 32768
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -184,6 +188,24 @@ def _cells(families: DataFrame, threshold: float) -> DataFrame:
     return placed.join(targets, ["component", "level", "part"]).select("rep", "cell", "upper")
 
 
+def _marked(df: DataFrame, key: str, ids: DataFrame, mark: str) -> DataFrame:
+    """``df`` with ``mark``: false for rows whose key is surely not in the first column of ``ids``.
+
+    Each id sets one bit of a bitmap at a place given by its hash. The bitmap has
+    ``BITS`` bits an id and is broadcast, so that a join with few of the rows needs
+    to shuffle only those and a few others, not every text.
+    """
+    maps = min(MAX_MAPS, max(1, -(-ids.count() * BITS // MAP_BITS)))
+    number, place = free_name(df, "map_number"), f"pmod(xxhash64(cast(`{{}}` as bigint)), {maps * MAP_BITS}L)"
+    at = F.expr(place.format(ids.columns[0]))
+    bits = ids.select(F.floor(at / MAP_BITS).alias(number), (at % MAP_BITS).alias("bit"))
+    bits = bits.groupBy(number).agg(F.bitmap_construct_agg("bit").alias(mark))
+    at = F.expr(place.format(key))
+    joined = df.withColumn(number, F.floor(at / MAP_BITS)).join(F.broadcast(bits), number, "left")
+    byte = F.conv(F.hex(F.substring(mark, (at % MAP_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return joined.withColumn(mark, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop(number)
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """``(doc_id, class_id, links, copies)`` for every row of ``df``.
 
@@ -221,7 +243,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", thre
 
     # The texts of families are found by a sort-merge join at every size, so that small runs show what large ones cost.
     wanted = cells.groupBy("rep").agg(F.collect_list(F.struct("cell", "upper")).alias("cells"))
-    bodies = df.select(F.col(key).cast("bigint").alias("rep"), text_or_empty(text).alias("text")).join(wanted.hint("merge"), "rep")
+    bodies = df.select(F.col(key).cast("bigint").alias("rep"), text_or_empty(text).alias("text"))
+    bodies = _marked(bodies, "rep", families.select("rep"), "wanted").where("wanted").drop("wanted").join(wanted.hint("merge"), "rep")
     sets = bodies.select("rep", "text", F.inline("cells")).mapInPandas(shingle_sets, "rep bigint, cell bigint, upper int, set binary")
     sets = sets.repartition("cell").sortWithinPartitions("cell", "rep")
     found = staged(sets.mapInPandas(verify, "rep bigint, links bigint, root bigint").where("links > 0"), "verified")
@@ -244,7 +267,9 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", t
     ids = staged(classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("rows")), "class-ids")
     known = free_name(docs, "known_id")
     others = ids.where("class_id < doc_id").select(F.col("doc_id").alias(known))
-    kept = docs.join(others, F.col(key) == F.col(known), "left_anti")
+    mark = free_name(docs, "maybe_dropped")
+    marked = _marked(docs, key, others, mark)
+    kept = marked.where(F.col(mark)).join(others, F.col(key) == F.col(known), "left_anti").unionByName(marked.where(~F.col(mark))).drop(mark)
     repeated = ids.where("doc_id is not null and rows > 1 and class_id = doc_id").select(F.col("doc_id").alias(known))
     if repeated.isEmpty():
         return kept

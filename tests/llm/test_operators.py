@@ -251,6 +251,17 @@ def test_a_lower_threshold_links_texts_of_unlike_size(spark, monkeypatch):
     assert {(r["class_id"], r["links"]) for r in near_duplicates.near_duplicates(docs, threshold=0.5).collect()} == {(0, 19)}
 
 
+def test_few_texts_are_shuffled_besides_those_a_join_needs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MAP_BITS", 256)
+    docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    docs = docs.unionByName(spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
+    marked = near_duplicates._marked(docs, "doc_id", docs.where("doc_id % 10 = 0").select("doc_id"), "wanted")
+    found = marked.groupBy(F.expr("doc_id % 10 = 0").alias("needed"), "wanted").count().collect()
+    rows = {(r["needed"], r["wanted"]): r["count"] for r in found}
+    assert marked.columns == [*docs.columns, "wanted"] and sum(rows.values()) == 20001
+    assert rows[True, True] == 2000 and (True, False) not in rows and rows[False, True] < 1000
+
+
 def test_one_document_of_each_class_stays(spark, odd_docs):
     kept = near_duplicates.keep_one_of_each(odd_docs)
     ids = [r["doc_id"] for r in kept.collect()]
